@@ -185,3 +185,144 @@ def cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
     w = warehouse(spark, feed_dir)
     f = w.fact_with(customer=True, order_date=True, fact=w.fact_wide.drop("id_cliente", "data_pedido"))
     return reports.cohort_retention(f)
+
+
+# data quality ----------------------------------------------------------------
+
+def check_unique(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    return quality.check_unique(read_feeds(spark, feed_dir))
+
+
+def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    return quality.check_foreign_keys(read_feeds(spark, feed_dir))
+
+
+def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    from estrela.plans.rebuild import REQUIRED_COLUMNS
+    w = warehouse(spark, feed_dir)
+    tables = {**w.dimensions(), "fato_vendas": w.fact_wide}
+    return quality.check_not_null(tables, REQUIRED_COLUMNS)
+
+
+def check_lengths(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    from estrela.plans.presentation import PresentationLayer
+    from estrela.plans.rebuild import PRESENTATION_WIDTHS, WAREHOUSE_WIDTHS
+    w = warehouse(spark, feed_dir)
+    layer = PresentationLayer(spark, w.feeds, TODAY)
+    tables = {**w.dimensions(), **layer.dimensions_from_empty()}
+    return quality.check_lengths(tables, {**WAREHOUSE_WIDTHS, **PRESENTATION_WIDTHS})
+
+
+def feed_column_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    return quality.feed_column_profile(read_feeds(spark, feed_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    return quality.exact_duplicate_rows(read_feeds(spark, feed_dir))
+
+
+def feed_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    return quality.feed_quarantine(read_feeds(spark, feed_dir))
+
+
+def late_arrivals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    return quality.late_arrivals(read_feeds(spark, feed_dir))
+
+
+def order_total_mismatch(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    w = warehouse(spark, feed_dir)
+    return quality.order_total_mismatch(w.orders, facts.line_amounts(w.items))
+
+
+def freight_share_gap(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    w = warehouse(spark, feed_dir)
+    return quality.freight_share_gap(w.deliveries, w.order_line_base,
+                                     facts.freight_allocation(w.order_line_base), w.fact_wide)
+
+
+def multi_delivery_inflation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    w = warehouse(spark, feed_dir)
+    return quality.multi_delivery_inflation(w.fact_wide, w.deliveries)
+
+
+def padded_id_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import quality
+    return quality.padded_id_conflicts(read_feeds(spark, feed_dir))
+
+
+# presentation layer ----------------------------------------------------------
+
+def presentation(spark: SparkSession, feed_dir: str):
+    from estrela.plans.presentation import PresentationLayer
+    return PresentationLayer(spark, read_feeds(spark, feed_dir), TODAY)
+
+
+def upsert_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).dimensions_from_empty()["DIM_CLIENTE"]
+
+
+def upsert_city(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).dimensions_from_empty()["DIM_CIDADE"]
+
+
+def upsert_manager(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).dimensions_from_empty()["DIM_GERENTE"]
+
+
+def upsert_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).dimensions_from_empty()["DIM_LOJA"]
+
+
+def upsert_seller(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).dimensions_from_empty()["DIM_VENDEDOR"]
+
+
+def upsert_product(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).dimensions_from_empty()["DIM_PRODUTO"]
+
+
+def upsert_carrier(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every raw carrier name with its key and load status; only 'ok' names enter the dimension."""
+    return presentation(spark, feed_dir).carriers
+
+
+def upsert_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).dimensions_from_empty()["DIM_TEMPO"]
+
+
+def age_group_bucket(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import upsert
+    return upsert.age_group_bucket(presentation(spark, feed_dir).raw, TODAY)
+
+
+def fact_sales_natural(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).fact
+
+
+def presentation_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return presentation(spark, feed_dir).counts()
+
+
+def presentation_upsert_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run the presentation load into a fresh folder under the shared folder."""
+    from estrela.plans.presentation import load_presentation
+    from estrela.session import job_dir
+    return load_presentation(spark, read_feeds(spark, feed_dir), job_dir(spark, "presentation"), TODAY)
+
+
+def warehouse_full_rebuild(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rebuild the nine warehouse tables in a fresh folder and return their row counts."""
+    from estrela.plans.rebuild import rebuild_counts
+    from estrela.session import job_dir
+    return rebuild_counts(spark, warehouse(spark, feed_dir), job_dir(spark, "warehouse"))
