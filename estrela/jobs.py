@@ -326,3 +326,64 @@ def warehouse_full_rebuild(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.plans.rebuild import rebuild_counts
     from estrela.session import job_dir
     return rebuild_counts(spark, warehouse(spark, feed_dir), job_dir(spark, "warehouse"))
+
+
+# analytics -------------------------------------------------------------------
+
+def _lead(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import analytics
+    w = warehouse(spark, feed_dir)
+    return analytics.lead_times_by_carrier(w.orders, w.deliveries)
+
+
+def carrier_lead_time_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import analytics
+    return analytics.carrier_lead_time_stats(_lead(spark, feed_dir))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import approx
+    return approx.approx_lead_time_quantiles(_lead(spark, feed_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import approx
+    return approx.approx_distinct_customers_by_month(warehouse(spark, feed_dir).orders)
+
+
+def heavy_hitter_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import approx
+    return approx.heavy_hitter_products(warehouse(spark, feed_dir).items)
+
+
+def price_deviation_from_list(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import analytics
+    w = warehouse(spark, feed_dir)
+    return analytics.price_deviation_from_list(w.items, w.dim_product)
+
+
+def basket_pair_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import analytics
+    w = warehouse(spark, feed_dir)
+    return analytics.basket_pair_counts(w.items, w.orders, w.dim_product)
+
+
+def lead_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import learning
+    w = warehouse(spark, feed_dir)
+    lead = w.deliveries.join(w.orders.select("id_pedido", "id_cliente", "data_pedido"), "id_pedido").withColumn(
+        "prazo_entrega_dias", facts.lead_time_days())
+    regions = w.customers_typed.select("id_cliente", "id_cidade").join(
+        w.dim_city.select("id_cidade", "regiao"), "id_cidade", "left").drop("id_cidade")
+    return learning.lead_time_model(learning.lead_time_examples(lead, w.dim_carrier, regions))
+
+
+def customer_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import learning
+    return learning.customer_segments(customer_rfm(spark, feed_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from estrela.operators import learning
+    w = warehouse(spark, feed_dir)
+    return learning.weekly_demand_forecast(learning.weekly_units(w.items, w.orders, w.dim_product))
