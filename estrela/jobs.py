@@ -387,3 +387,38 @@ def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import learning
     w = warehouse(spark, feed_dir)
     return learning.weekly_demand_forecast(learning.weekly_units(w.items, w.orders, w.dim_product))
+
+
+# loads -----------------------------------------------------------------------
+
+BACKFILL_FIRST_MONTH = "2023-11"
+BACKFILL_LAST_MONTH = "2024-02"
+BATCHES_PER_COMMIT = 100
+
+
+def fact_backfill_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store the fact by order month, backfill a month range, return the stored fact."""
+    from estrela.plans.backfill import backfill_months, read_stored_fact, store_fact
+    from estrela.session import job_dir
+    w = warehouse(spark, feed_dir)
+    path = job_dir(spark, "fact-by-month")
+    store_fact(w.fact_natural, path)
+    backfill_months(w, path, BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH)
+    return read_stored_fact(spark, path)
+
+
+def incremental_batch_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the fact batch range by batch range with a durable progress log; return the final fact."""
+    from estrela.plans.incremental import IncrementalLoad
+    from estrela.session import job_dir
+    load = IncrementalLoad(spark, read_feeds(spark, feed_dir), job_dir(spark, "incremental"),
+                           AS_OF, LOAD_TS, batches_per_commit=BATCHES_PER_COMMIT)
+    load.run()
+    return load.fact()
+
+
+def staging_truncate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Row counts of the landing tables before and after the opt-in truncate (off by default)."""
+    from estrela.plans.staging import staging_truncate as truncate
+    from estrela.sources.feeds import WAREHOUSE_FEEDS, feed_path
+    return truncate(spark, {f: feed_path(feed_dir, f) for f in WAREHOUSE_FEEDS}, enabled=False)

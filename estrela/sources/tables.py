@@ -72,3 +72,37 @@ class SnapshotTable:
             [(version, dt.datetime.now(dt.timezone.utc))], "version int, committed_at timestamp")
         committed.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
+
+
+def replace_partition_values(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+    """Make the partitions ``values`` of the table at ``path`` hold exactly the rows of ``df``.
+
+    Partitions with rows are swapped in by a dynamic partition overwrite;
+    partitions left without rows are emptied through Spark SQL's static
+    partition overwrite on a temporary external table over the same folder.
+    Partitions outside ``values`` are not touched.
+    """
+    spark = df.sparkSession
+    if read_table(spark, path) is None:
+        replace_partitions(df, path, column)
+        return
+    present = {r[0] for r in df.select(column).distinct().collect()}
+    if present:
+        replace_partitions(df, path, column)
+    emptied = [v for v in values if v not in present]
+    if not emptied:
+        return
+    import uuid
+
+    name = f"estrela_partitions_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                              for f in df.schema.fields if f.name != column)
+        for value in emptied:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = '{value}') "
+                      f"SELECT {data_cols} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
