@@ -393,14 +393,14 @@ def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 BACKFILL_FIRST_MONTH = "2023-11"
 BACKFILL_LAST_MONTH = "2024-02"
-BATCHES_PER_COMMIT = 100
+BATCHES_PER_COMMIT = 200
 
 
 def fact_backfill_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store the fact by order month, backfill a month range, return the stored fact."""
     from estrela.plans.backfill import backfill_months, read_stored_fact, store_fact
     from estrela.session import job_dir
-    w = warehouse(spark, feed_dir)
+    w = Warehouse.from_dir(spark, feed_dir, as_of=AS_OF, load_ts=LOAD_TS, dense_keys=False)
     path = job_dir(spark, "fact-by-month")
     store_fact(w.fact_natural, path)
     backfill_months(w, path, BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH)

@@ -67,10 +67,14 @@ def dim_carrier(entregas: DataFrame) -> DataFrame:
     The unknown member is pinned to key 1; the other names take 2..n in code
     point order.
     """
-    spark = entregas.sparkSession
+    return dim_carrier_from_names(entregas.select(normalised_carrier().alias("nome_transportadora")))
+
+
+def dim_carrier_from_names(names: DataFrame) -> DataFrame:
+    """Carrier dimension from already normalised names (column ``nome_transportadora``)."""
+    spark = names.sparkSession
     names = (
-        entregas.select(normalised_carrier().alias("nome_transportadora"))
-        .filter(F.col("nome_transportadora").isNotNull() & (F.col("nome_transportadora") != ""))
+        names.filter(F.col("nome_transportadora").isNotNull() & (F.col("nome_transportadora") != ""))
         .filter(F.col("nome_transportadora") != UNKNOWN_CARRIER)
         .distinct()
     )
@@ -81,8 +85,17 @@ def dim_carrier(entregas: DataFrame) -> DataFrame:
     return unknown.unionByName(known)
 
 
-def dim_product(current_produtos: DataFrame) -> DataFrame:
-    """Product dimension: trimmed name and category, upper-cased brand, parsed list price."""
+def natural_key_as_surrogate(df: DataFrame, natural: str, name: str) -> DataFrame:
+    """Stand-in keys equal to the natural id, for loads that only need dimension membership."""
+    return df.select(F.col(natural).cast("int").alias(name), *df.columns)
+
+
+def dim_product(current_produtos: DataFrame, dense: bool = True) -> DataFrame:
+    """Product dimension: trimmed name and category, upper-cased brand, parsed list price.
+
+    With ``dense`` false the key is the product id itself, which saves the
+    numbering pass when only natural keys are published.
+    """
     rows = current_produtos.select(
         parse_int("id_produto").alias("id_produto"),
         trim_spaces("nome").alias("nome_produto"),
@@ -90,6 +103,8 @@ def dim_product(current_produtos: DataFrame) -> DataFrame:
         F.upper(trim_spaces("marca")).alias("marca"),
         parse_decimal("preco_unitario", 18, 2).alias("preco_lista"),
     )
+    if not dense:
+        return natural_key_as_surrogate(rows, "id_produto", "sk_produto")
     return with_dense_key(rows, ["id_produto"], "sk_produto")
 
 
@@ -128,7 +143,7 @@ def customer_age(current_clientes: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def dim_customer(current_clientes: DataFrame, cities: DataFrame, as_of: dt.date) -> DataFrame:
+def dim_customer(current_clientes: DataFrame, cities: DataFrame, as_of: dt.date, dense: bool = True) -> DataFrame:
     """Customer dimension: cleansed attributes, age and band at ``as_of``, city key (NULL if unknown)."""
     typed = typed_customers(current_clientes)
     idade = completed_age("data_nascimento", as_of)
@@ -141,7 +156,10 @@ def dim_customer(current_clientes: DataFrame, cities: DataFrame, as_of: dt.date)
         age_band_key(idade).alias("sk_faixa_etaria"),
         "id_cidade",
     ).join(cities.select("id_cidade", "sk_cidade"), "id_cidade", "left")
-    keyed = with_dense_key(rows, ["id_cliente"], "sk_cliente")
+    if dense:
+        keyed = with_dense_key(rows, ["id_cliente"], "sk_cliente")
+    else:
+        keyed = natural_key_as_surrogate(rows, "id_cliente", "sk_cliente")
     return keyed.select(
         "sk_cliente", "id_cliente", "nome_cliente", "sexo", "data_nascimento",
         "idade", "sk_faixa_etaria", "sk_cidade",
@@ -178,6 +196,10 @@ def observed_dates(pedidos: DataFrame, entregas: DataFrame) -> DataFrame:
 
 def dim_date(pedidos: DataFrame, entregas: DataFrame) -> DataFrame:
     """Calendar dimension over every observed date, keys in date order, Portuguese names."""
-    dates = observed_dates(pedidos, entregas)
+    return dim_date_from_dates(observed_dates(pedidos, entregas))
+
+
+def dim_date_from_dates(dates: DataFrame) -> DataFrame:
+    """Calendar dimension over a set of distinct non-NULL dates (column ``data``)."""
     keyed = with_small_dense_key(dates, ["data"], "sk_data")
     return keyed.select("sk_data", "data", *calendar_attributes(F.col("data")))

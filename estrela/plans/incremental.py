@@ -93,7 +93,7 @@ class IncrementalLoad:
         feeds = dict(masters)
         for feed in TRANSACTION_FEEDS:
             feeds[feed] = self.feeds[feed].filter(F.col("batch_id") <= hi)
-        return Warehouse(self.spark, feeds, as_of=self.as_of, load_ts=self.load_ts)
+        return Warehouse(self.spark, feeds, as_of=self.as_of, load_ts=self.load_ts, dense_keys=False)
 
     @staticmethod
     def _keys(df: DataFrame | None, feed: str) -> DataFrame | None:

@@ -30,11 +30,15 @@ class Warehouse:
     """Lazy tables of the warehouse star over a set of raw feeds."""
 
     def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame],
-                 as_of: dt.date = WAREHOUSE_AS_OF, load_ts: dt.datetime | None = None):
+                 as_of: dt.date = WAREHOUSE_AS_OF, load_ts: dt.datetime | None = None,
+                 dense_keys: bool = True):
         self.spark = spark
         self.feeds = feeds
         self.as_of = as_of
         self.load_ts = load_ts or utc_now_seconds()
+        # Without dense keys, customers and products are keyed by their natural
+        # ids: enough for the natural-key fact, and it skips two numbering passes.
+        self.dense_keys = dense_keys
 
     @classmethod
     def from_dir(cls, spark: SparkSession, feed_dir: str, **kwargs) -> "Warehouse":
@@ -78,7 +82,7 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dims.dim_product(self.current("produtos"))
+        return dims.dim_product(self.current("produtos"), self.dense_keys)
 
     @cached_property
     def dim_store(self) -> DataFrame:
@@ -90,7 +94,7 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dims.dim_customer(self.current("clientes"), self.dim_city, self.as_of)
+        return dims.dim_customer(self.current("clientes"), self.dim_city, self.as_of, self.dense_keys)
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -49,9 +49,23 @@ def feed_path(base_dir: str, feed: str) -> str:
     return f"{base_dir.rstrip('/')}/{feed}.parquet"
 
 
+def spread_if_narrow(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    A feed delivered as a few large unsplittable files would otherwise parse,
+    type and pre-aggregate in a handful of tasks. Wide scans, the normal case
+    on a cluster, are returned untouched, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *columns)
+
+
 def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     """Read one landing feed (Parquet) with its declared schema."""
-    return spark.read.schema(feed_schema(feed)).parquet(feed_path(base_dir, feed))
+    df = spark.read.schema(feed_schema(feed)).parquet(feed_path(base_dir, feed))
+    return spread_if_narrow(df, FEED_COLUMNS[feed] + ["batch_id"])
 
 
 def read_feeds(spark: SparkSession, base_dir: str, feeds: list[str] | None = None) -> dict[str, DataFrame]:
