@@ -53,7 +53,8 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     fields = F.split(text, ";", -1)
     schema = feed_schema(feed, with_load_columns=False)
     typed = [
-        F.when(F.element_at(fields, i + 1) != "", F.element_at(fields, i + 1)).cast(f.dataType).alias(f.name)
+        F.when(F.try_element_at(fields, F.lit(i + 1)) != "", F.try_element_at(fields, F.lit(i + 1)))
+        .cast(f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)
     ]
     return data.join(F.broadcast(file_offsets), "file").select(
