@@ -112,7 +112,7 @@ def weekly_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
              .join(orders.select("id_pedido", "data_pedido").filter(F.col("data_pedido").isNotNull()), "id_pedido")
              .join(products.select("id_produto"), "id_produto", "left_semi"))
     return lines.groupBy("id_produto", F.date_trunc("week", "data_pedido").cast("date").alias("week")).agg(
-        F.sum("quantidade").cast("bigint").alias("units"))
+        F.coalesce(F.sum("quantidade"), F.lit(0)).cast("bigint").alias("units"))
 
 
 def weekly_demand_forecast(weekly: DataFrame, horizon: int = 4, alpha: float = 0.3) -> DataFrame:
@@ -134,5 +134,5 @@ def weekly_demand_forecast(weekly: DataFrame, horizon: int = 4, alpha: float = 0
         "id_produto",
         F.date_add(F.lit(last_week), F.col("h") * 7).alias("week"),
         "h",
-        F.round("level", 3).alias("forecast_units"),
+        F.round(F.coalesce(F.col("level"), F.lit(0.0)), 3).alias("forecast_units"),
     )
