@@ -32,6 +32,16 @@ def warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, feed_dir, as_of=AS_OF, load_ts=LOAD_TS)
 
 
+def report_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """Warehouse for reports that publish natural keys only.
+
+    Customers and products are keyed by their ids instead of dense surrogate
+    keys; every join and every reported value is the same, and two numbering
+    passes are saved.
+    """
+    return Warehouse.from_dir(spark, feed_dir, as_of=AS_OF, load_ts=LOAD_TS, dense_keys=False)
+
+
 # feeds -----------------------------------------------------------------------
 
 def current_master_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -92,28 +102,28 @@ def customer_age(spark: SparkSession, feed_dir: str) -> DataFrame:
 # fact ------------------------------------------------------------------------
 
 def order_quantity(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return facts.order_quantity(warehouse(spark, feed_dir).items)
+    return facts.order_quantity(report_warehouse(spark, feed_dir).items)
 
 
 def line_amounts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return facts.line_amounts(warehouse(spark, feed_dir).items)
+    return facts.line_amounts(report_warehouse(spark, feed_dir).items)
 
 
 def order_line_base(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return warehouse(spark, feed_dir).order_line_base
+    return report_warehouse(spark, feed_dir).order_line_base
 
 
 def freight_allocation(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return facts.freight_allocation(warehouse(spark, feed_dir).order_line_base)
+    return facts.freight_allocation(report_warehouse(spark, feed_dir).order_line_base)
 
 
 def delivery_lead_time(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return facts.delivery_lead_time(w.orders, w.deliveries)
 
 
 def carrier_lookup(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return facts.carrier_lookup(w.deliveries, w.dim_carrier)
 
 
@@ -124,65 +134,65 @@ def fact_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
 # reports ---------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
-    # The KPIs do not depend on sk_venda, so they read the unnumbered fact rows.
-    return reports.sales_kpis(warehouse(spark, feed_dir).fact_wide)
+    # The KPIs depend on no surrogate key, so they read the unnumbered fact rows.
+    return reports.sales_kpis(report_warehouse(spark, feed_dir).fact_wide)
 
 
 def dimension_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.table_counts(warehouse(spark, feed_dir).dimensions())
+    return reports.table_counts(report_warehouse(spark, feed_dir).dimensions())
 
 
 def sales_by_month_region(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return reports.sales_by_month_region(w.fact_with(order_date=True, city=True, fact=w.fact_wide))
 
 
 def sales_by_store_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     f = w.fact_with(order_date=True, fact=w.fact_wide.drop("id_loja"), store=True)
     return reports.sales_by_store_month(f)
 
 
 def top_products_by_category(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return reports.top_products_by_category(w.fact_with(product=True, fact=w.fact_wide.drop("id_produto")))
 
 
 def top_customers_by_city(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return reports.top_customers_by_city(w.fact_with(city=True, fact=w.fact_wide.drop("id_cliente")))
 
 
 def seller_ranking_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     f = w.fact_with(seller=True, store=True, fact=w.fact_wide.drop("id_loja"))
     return reports.seller_ranking_by_store(f)
 
 
 def weekday_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return reports.weekday_sales(w.fact_with(order_date=True, fact=w.fact_wide.drop("data_pedido")))
 
 
 def daily_sales_running_total(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return reports.daily_sales_running_total(w.fact_with(order_date=True, fact=w.fact_wide.drop("data_pedido")))
 
 
 def age_band_sales_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     f = w.fact_with(customer=True, fact=w.fact_wide.drop("id_cliente"))
     return reports.age_band_sales_mix(f, w.dim_age_band)
 
 
 def customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     f = w.fact_with(customer=True, order_date=True, fact=w.fact_wide.drop("id_cliente", "data_pedido"))
     return reports.customer_rfm(f, AS_OF)
 
 
 def cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     f = w.fact_with(customer=True, order_date=True, fact=w.fact_wide.drop("id_cliente", "data_pedido"))
     return reports.cohort_retention(f)
 
@@ -202,7 +212,7 @@ def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import quality
     from estrela.plans.rebuild import REQUIRED_COLUMNS
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     tables = {**w.dimensions(), "fato_vendas": w.fact_wide}
     return quality.check_not_null(tables, REQUIRED_COLUMNS)
 
@@ -211,7 +221,7 @@ def check_lengths(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import quality
     from estrela.plans.presentation import PresentationLayer
     from estrela.plans.rebuild import PRESENTATION_WIDTHS, WAREHOUSE_WIDTHS
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     layer = PresentationLayer(spark, w.feeds, TODAY)
     tables = {**w.dimensions(), **layer.dimensions_from_empty()}
     return quality.check_lengths(tables, {**WAREHOUSE_WIDTHS, **PRESENTATION_WIDTHS})
@@ -239,20 +249,20 @@ def late_arrivals(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def order_total_mismatch(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import quality
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return quality.order_total_mismatch(w.orders, facts.line_amounts(w.items))
 
 
 def freight_share_gap(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import quality
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return quality.freight_share_gap(w.deliveries, w.order_line_base,
                                      facts.freight_allocation(w.order_line_base), w.fact_wide)
 
 
 def multi_delivery_inflation(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import quality
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return quality.multi_delivery_inflation(w.fact_wide, w.deliveries)
 
 
@@ -332,7 +342,7 @@ def warehouse_full_rebuild(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _lead(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import analytics
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return analytics.lead_times_by_carrier(w.orders, w.deliveries)
 
 
@@ -348,29 +358,29 @@ def approx_lead_time_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import approx
-    return approx.approx_distinct_customers_by_month(warehouse(spark, feed_dir).orders)
+    return approx.approx_distinct_customers_by_month(report_warehouse(spark, feed_dir).orders)
 
 
 def heavy_hitter_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import approx
-    return approx.heavy_hitter_products(warehouse(spark, feed_dir).items)
+    return approx.heavy_hitter_products(report_warehouse(spark, feed_dir).items)
 
 
 def price_deviation_from_list(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import analytics
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return analytics.price_deviation_from_list(w.items, w.dim_product)
 
 
 def basket_pair_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import analytics
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return analytics.basket_pair_counts(w.items, w.orders, w.dim_product)
 
 
 def lead_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import learning
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     lead = w.deliveries.join(w.orders.select("id_pedido", "id_cliente", "data_pedido"), "id_pedido").withColumn(
         "prazo_entrega_dias", facts.lead_time_days())
     regions = w.customers_typed.select("id_cliente", "id_cidade").join(
@@ -385,7 +395,7 @@ def customer_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.operators import learning
-    w = warehouse(spark, feed_dir)
+    w = report_warehouse(spark, feed_dir)
     return learning.weekly_demand_forecast(learning.weekly_units(w.items, w.orders, w.dim_product))
 
 

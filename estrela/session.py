@@ -29,7 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    local = {"spark.driver.memory": "8g"} if master.startswith("local") else {}
+    for key, value in {**RECOMMENDED_CONF, **local, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

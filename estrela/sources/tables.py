@@ -64,13 +64,22 @@ class SnapshotTable:
         version = self.current_version()
         return None if version is None else self.spark.read.parquet(self.version_path(version))
 
-    def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version, then commit it; returns the version number."""
+    def stage(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version without making it current; returns the version number."""
         version = (self.current_version() or 0) + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
+        return version
+
+    def commit(self, version: int) -> None:
+        """Make a staged version current by recording it in the commit log."""
         committed = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc))], "version int, committed_at timestamp")
         committed.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def publish(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version, then commit it; returns the version number."""
+        version = self.stage(df)
+        self.commit(version)
         return version
 
 
