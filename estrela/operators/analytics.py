@@ -60,7 +60,7 @@ def price_deviation_from_list(items: DataFrame, products: DataFrame) -> DataFram
     joined = per_price.join(listed, "id_produto", "inner")
     return joined.groupBy("id_produto", "preco_lista").agg(
         F.sum("n").cast("bigint").alias("n_lines"),
-        (F.sum(F.col("preco_unitario") * F.col("n")) / F.sum("n")).cast("double").alias("avg_price"),
+        (F.sum(F.col("preco_unitario") * F.col("n")).cast("double") / F.sum("n")).alias("avg_price"),
         F.sum(F.when(F.col("preco_unitario") < F.col("preco_lista"), F.col("n")).otherwise(0)).cast("bigint")
         .alias("n_below"),
         F.sum(F.when(F.col("preco_unitario") > F.col("preco_lista"), F.col("n")).otherwise(0)).cast("bigint")

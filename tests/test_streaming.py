@@ -54,3 +54,23 @@ def test_order_state_counts_versions(spark, data_root, scratch_dir):
     expected = typed_orders(current_by_int_key(feeds["pedidos"], "id_pedido"))
     assert same_rows(state.drop("versions"), expected)
     assert state.filter(F.col("versions") > 1).count() > 0
+
+
+def test_streaming_results_match_reference_sql(spark, data_root, scratch_dir):
+    from collections import Counter
+
+    from estrela.operators.reference import reference_sql
+    from tests.test_reference_sql import duckdb_rows, normalise
+
+    feed_dir = os.path.join(data_root, "sf0.01")
+    feeds = read_feeds(spark, feed_dir, ["pedidos", "itens_pedidos", "entregas"])
+    paths = land(spark, feeds, ["pedidos", "itens_pedidos", "entregas"], scratch_dir, 6)
+    results = {
+        "streaming_order_state": streaming.order_state(spark, paths["pedidos"], f"{scratch_dir}/s1"),
+        "streaming_daily_sales": streaming.daily_sales(spark, paths["pedidos"], paths["itens_pedidos"], f"{scratch_dir}/s2"),
+        "undelivered_order_alerts": streaming.undelivered_orders(spark, paths["pedidos"], paths["entregas"],
+                                                                 f"{scratch_dir}/s3"),
+    }
+    for name, df in results.items():
+        got = Counter(tuple(normalise(v) for v in r) for r in df.collect())
+        assert got == duckdb_rows(feed_dir, reference_sql(name)), name
