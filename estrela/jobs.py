@@ -432,3 +432,8 @@ def staging_truncate(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.plans.staging import staging_truncate as truncate
     from estrela.sources.feeds import WAREHOUSE_FEEDS, feed_path
     return truncate(spark, {f: feed_path(feed_dir, f) for f in WAREHOUSE_FEEDS}, enabled=False)
+
+
+def carrier_monthly_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Carrier cost and speed per order month, from the natural-key fact."""
+    return reports.carrier_monthly_performance(report_warehouse(spark, feed_dir).fact_natural)
