@@ -437,3 +437,9 @@ def staging_truncate(spark: SparkSession, feed_dir: str) -> DataFrame:
 def carrier_monthly_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Carrier cost and speed per order month, from the natural-key fact."""
     return reports.carrier_monthly_performance(report_warehouse(spark, feed_dir).fact_natural)
+
+
+def customer_city_moves(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers whose re-sent rows moved them to another city, per change."""
+    from estrela.operators import quality
+    return quality.customer_city_moves(read_feed(spark, feed_dir, "clientes"))

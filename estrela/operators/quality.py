@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrela.functions.parsing import (
@@ -391,3 +391,25 @@ def padded_id_conflicts(feeds: dict[str, DataFrame]) -> DataFrame:
         )
         parts.append(grouped.select(F.lit(f"{feed}.{column}").alias("coluna"), "id", "n_forms", "forms"))
     return _union(parts)
+
+
+def customer_city_moves(clientes: DataFrame) -> DataFrame:
+    """Re-sent customers whose city changed: one row per change, with the batch that brought it.
+
+    Each customer's rows are first reduced to one version per batch (the
+    greatest row of the batch, as in the current snapshot), so the window
+    that compares consecutive versions runs over a handful of rows per
+    customer and never over raw repeats.
+    """
+    cols = [c for c in clientes.columns if c != "batch_id"]
+    per_batch = (
+        clientes.withColumn("_key", parse_int("id_cliente")).filter(F.col("_key").isNotNull())
+        .groupBy("_key", "batch_id").agg(F.max(F.struct(*cols)).alias("_row"))
+        .select(F.col("_key").alias("id_cliente"), "batch_id", parse_int(F.col("_row.id_cidade")).alias("id_cidade"))
+    )
+    w = Window.partitionBy("id_cliente").orderBy("batch_id")
+    with_previous = per_batch.withColumn("id_cidade_anterior", F.lag("id_cidade").over(w)).withColumn(
+        "_n", F.row_number().over(w))
+    return with_previous.filter(
+        (F.col("_n") > 1) & ~F.col("id_cidade").eqNullSafe(F.col("id_cidade_anterior"))
+    ).select("id_cliente", "batch_id", "id_cidade_anterior", F.col("id_cidade").alias("id_cidade_nova"))
