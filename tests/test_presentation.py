@@ -75,3 +75,11 @@ def test_load_is_idempotent_and_keeps_target_only_rows(spark, scratch_dir):
     load_presentation(spark, smaller, out, dt.date(2025, 4, 1))
     products = rows(table.read(), "id_produto")
     assert set(products) == {1, 2, 3} and products[3][1] == "C2"
+
+
+def test_appending_the_fact_adds_rows(spark, scratch_dir):
+    feeds = worked_example(spark)
+    out = f"{scratch_dir}/appended"
+    load_presentation(spark, feeds, out, dt.date(2025, 4, 1))
+    counts = load_presentation(spark, feeds, out, dt.date(2025, 4, 1), append_fact=True).first()
+    assert counts["qt_vendas"] == 18
