@@ -105,3 +105,17 @@ def test_csv_line_numbers_span_files_and_splits(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r[0], int(r[1])) for r in staged) == [(i + 1, i) for i in range(3500)]
+
+
+def test_replacing_months_empties_a_month_left_without_rows(spark, scratch_dir):
+    from estrela.sources.tables import replace_partition_values
+
+    path = f"{scratch_dir}/by_month"
+    rows = spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, "2024-03")], "x int, mes string")
+    rows.write.partitionBy("mes").parquet(path)
+    # order 2 moved from February to March: February now has no rows
+    moved = spark.createDataFrame([(2, "2024-03"), (3, "2024-03")], "x int, mes string")
+    replace_partition_values(moved, path, "mes", ["2024-02", "2024-03"])
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("x", "mes").collect())
+    assert got == [(1, "2024-01"), (2, "2024-03"), (3, "2024-03")]
+    assert not any(name.startswith("mes=2024-02") for name in os.listdir(path))
