@@ -9,7 +9,9 @@ Rules shared by every job:
 * integer: optional sign and ASCII digits, within ``int`` range, else NULL;
 * decimal: trim, every ``,`` becomes ``.``, then a plain number (optional sign,
   digits with at most one ``.``, optional exponent) rounded half away from zero
-  to the target scale, else NULL;
+  to the target scale, else NULL; a literal whose digits and positive
+  exponent span more than 38 places (``0E701325``) is NULL as well, while a
+  large negative exponent just rounds to zero;
 * date: day-first ``d/M/yyyy`` with a four-digit year and a real calendar day,
   else NULL.
 """
