@@ -97,3 +97,15 @@ def test_freight_share_rounds_half_away_from_zero(spark):
         "id_pedido int, quantidade int, custo_frete decimal(18,2), qtde_total bigint")
     got = [r[0] for r in base.select(facts.freight_share()).collect()]
     assert got == [Decimal("0.13"), Decimal("0.13"), Decimal("-0.13"), Decimal("0.00"), Decimal("0.00"), None]
+
+
+def test_seeded_age_tables(spark):
+    from estrela.operators.dimensions import dim_age_band
+    from estrela.operators.upsert import dim_age_group
+
+    bands = [tuple(r) for r in dim_age_band(spark).orderBy("sk_faixa_etaria").collect()]
+    assert [b[0] for b in bands] == list(range(1, 8))
+    assert bands[0][2:] == (0, 17) and bands[-1][2:] == (65, None)
+    assert all(bands[i][3] + 1 == bands[i + 1][2] for i in range(len(bands) - 1))
+    groups = [tuple(r) for r in dim_age_group(spark).orderBy("id_fx_etaria").collect()]
+    assert [g[0] for g in groups] == [0, 1, 2, 3, 4]
