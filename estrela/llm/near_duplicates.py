@@ -8,8 +8,9 @@ signature is split into 16 chunks of 4: by the pigeonhole principle, such a
 pair differs in at most one symbol of some chunk. Each chunk is therefore
 indexed four times, each time without one of its symbols, and signatures that
 meet under a key are compared in full. A pair of similarity 0.75 stays within
-31 differing symbols with a probability above 0.9999. Pairs found are
-confirmed on the whole shingle sets.
+31 differing symbols with a probability above 0.9999. The sizes of the sets and
+another 128 symbols, which are compared but not indexed, rule out most other
+pairs. Those left are confirmed on the whole shingle sets.
 
 Equal sets are reduced to one representative first. Large groups of near
 copies are joined to their most central members first, and only documents
@@ -33,19 +34,24 @@ SYMBOLS = 64
 CHUNK = 4
 MOST_DIFFERENT = 2 * SYMBOLS // CHUNK - 1
 
+# Symbols that are compared but not indexed.
+MORE_SYMBOLS = 128
+# Of all symbols, a pair of similarity 0.75 differs in more with a probability below one in a million.
+MOST_IN_ALL = 78
+
 # Members of one key that are compared with each other in one piece of work.
 BLOCK = 1000
 
 _RANDOM = np.random.RandomState(20)
-_MULTIPLY = _RANDOM.randint(0, 1 << 63, SYMBOLS, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_FLIP = _RANDOM.randint(0, 1 << 63, SYMBOLS, dtype=np.int64).astype(np.uint64)
+_MULTIPLY = _RANDOM.randint(0, 1 << 63, SYMBOLS + MORE_SYMBOLS, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_FLIP = _RANDOM.randint(0, 1 << 63, SYMBOLS + MORE_SYMBOLS, dtype=np.int64).astype(np.uint64)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The 64 16-bit symbols of a non-empty shingle set."""
-    least = np.full(SYMBOLS, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(shingles), 4096):
-        least = np.minimum(least, ((shingles[at:at + 4096, None] ^ _FLIP) * _MULTIPLY).min(axis=0))
+    """The 16-bit symbols of a non-empty shingle set, the 64 indexed ones first."""
+    least = np.full(SYMBOLS + MORE_SYMBOLS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for at in range(0, len(shingles), 2048):
+        least = np.minimum(least, ((shingles[at:at + 2048, None] ^ _FLIP) * _MULTIPLY).min(axis=0))
     return (scrambled(least) >> np.uint64(48)).astype(np.uint16)
 
 
@@ -80,7 +86,15 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, SYMBOLS)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, SYMBOLS + MORE_SYMBOLS)
+
+
+def _may_link(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Which pairs of signatures and set sizes are close enough to be confirmed."""
+    may = 100 * np.minimum(size_a, size_b) >= SIMILAR_PERCENT * np.maximum(size_a, size_b)
+    left = np.flatnonzero(may)
+    may[left] = (a[left] != b[left]).sum(axis=1) <= MOST_IN_ALL
+    return may
 
 
 def _first_key(equal: np.ndarray) -> np.ndarray:
@@ -91,7 +105,7 @@ def _first_key(equal: np.ndarray) -> np.ndarray:
 
 
 def _close_pairs(key: np.ndarray, cell: np.ndarray, block: np.ndarray, rep: np.ndarray, part: np.ndarray,
-                 symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                 size: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of one cell, parts apart, whose signatures are close; each pair under its first common key only."""
     n = len(key)
     at, step = np.arange(n), 1
@@ -105,11 +119,8 @@ def _close_pairs(key: np.ndarray, cell: np.ndarray, block: np.ndarray, rep: np.n
         left = at[across & (part[at] != part[at + step])]
         for start in range(0, len(left), 50_000):
             i = left[start:start + 50_000]
-            equal = symbols[i] == symbols[i + step]
-            near = equal.sum(axis=1) >= SYMBOLS - MOST_DIFFERENT
-            i, equal = i[near], equal[near]
-            first = _first_key(equal) == (key[i] >> 48)
-            i = i[first]
+            i = i[_may_link(symbols[i], size[i], symbols[i + step], size[i + step])]
+            i = i[_first_key(symbols[i, :SYMBOLS] == symbols[i + step, :SYMBOLS]) == (key[i] >> 48)]
             if len(i):
                 yield rep[i], rep[i + step]
         step += 1
@@ -120,7 +131,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        columns = [table[c].to_numpy() for c in ("key", "cell", "block", "rep", "part")]
+        columns = [table[c].to_numpy() for c in ("key", "cell", "block", "rep", "part", "n_shingles")]
         for a, b in _close_pairs(*columns, _matrix(table["signature"])):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
@@ -175,9 +186,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .join(central.select("rep"), "rep", "left_semi").dropDuplicates(["rep"]), "texts")
 
     members = shared.join(central, "rep")
-    pivots = members.groupBy("key").agg(F.max(F.struct("weight", F.col("rep").alias("pivot")))["pivot"].alias("pivot"))
-    stars = shared.join(pivots, "key").where("rep <> pivot").select(
-        F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
+    pivots = members.groupBy("key").agg(F.max(F.struct("weight", F.col("rep").alias("pivot"))).alias("central"))
+    # One partner each keeps this step linear; pairs it leaves out are compared below.
+    partners = shared.join(pivots, "key").groupBy("rep").agg(F.max("central")["pivot"].alias("pivot"))
+    stars = partners.where("rep <> pivot").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
     links = saved(_linked(_near(stars, classes), texts), "star-links")
     parts = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("part"))
 
@@ -193,15 +205,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose signatures differ in at most MOST_DIFFERENT symbols."""
+    """The pairs whose signatures are close."""
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            equal = (_matrix(batch["sa"]) == _matrix(batch["sb"])).sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(equal >= SYMBOLS - MOST_DIFFERENT))
+            near = _may_link(_matrix(batch["sa"]), batch["na"].to_numpy(), _matrix(batch["sb"]), batch["nb"].to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    both = pairs.join(classes.select(F.col("rep").alias("a"), F.col("signature").alias("sa")), "a").join(
-        classes.select(F.col("rep").alias("b"), F.col("signature").alias("sb")), "b")
-    return both.select("a", "b", "sa", "sb").mapInArrow(close, "a bigint, b bigint")
+    both = pairs.join(classes.select(F.col("rep").alias("a"), F.col("signature").alias("sa"), F.col("n_shingles").alias("na")), "a").join(
+        classes.select(F.col("rep").alias("b"), F.col("signature").alias("sb"), F.col("n_shingles").alias("nb")), "b")
+    return both.select("a", "b", "sa", "na", "sb", "nb").mapInArrow(close, "a bigint, b bigint")
 
 
 def _across(shared: DataFrame, parts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -212,12 +224,12 @@ def _across(shared: DataFrame, parts: DataFrame, classes: DataFrame) -> DataFram
     """
     placed = shared.join(parts, "rep", "left").withColumn("part", F.coalesce("part", "rep"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("key"), "key", "left_semi").join(classes.select("rep", "signature"), "rep")
+    placed = placed.join(mixed.select("key"), "key", "left_semi").join(classes.select("rep", "signature", "n_shingles"), "rep")
     blocks = F.ceil(F.col("n") / BLOCK)
     placed = placed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
         "cell", F.least("block", "other") * (1 << 20) + F.greatest("block", "other"))
-    return cells.select("key", "cell", "block", "rep", "part", "signature").repartition("key", "cell").sortWithinPartitions(
+    return cells.select("key", "cell", "block", "rep", "part", "n_shingles", "signature").repartition("key", "cell").sortWithinPartitions(
         "key", "cell").mapInArrow(_compared, "a bigint, b bigint")
 
 
