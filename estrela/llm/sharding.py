@@ -40,19 +40,18 @@ def _quotas(wanted: dict[tuple[int, int], int], room: list[int]) -> list[tuple[i
 
 
 def _propagated(cells: DataFrame, capacity: list[int], groups: int) -> DataFrame:
-    """Cells (linked, shard, n): how many documents of a group stand in a shard, after the rounds of moves."""
+    """Cells (linked, copies, shard, n): how many documents of a group stand in a shard, after the rounds of moves."""
     spark = cells.sparkSession
     for _ in range(ROUNDS):
         load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = [c - load.get(s, 0) for s, c in enumerate(capacity)]
-        # A full shard still takes documents by exchange, but open ones come first for what can't fit.
+        # Groups that fit into a shard gather where there is room. Larger ones fill one shard after another and stay in full ones.
         open_ = F.array(*[F.lit(r > 0) for r in room])[F.col("shard")]
-        weight = F.struct("n", F.pmod(F.xxhash64("linked", "shard"), F.lit(1 << 20)).alias("tie"), "shard")
-        best = cells.groupBy("linked").agg(
-            F.max(F.when(open_, weight)).alias("open"), F.max(weight).alias("any"), F.sum("n").alias("total"))
-        best = best.withColumn("best", F.when(F.col("total") > max(capacity), F.col("open")).otherwise(F.col("any")))
-        moves = cells.withColumn("own", weight).join(best.select("linked", "best"), "linked").where("own < best").select(
-            "linked", "shard", "n", F.col("best.shard").alias("to"))
+        fits = F.col("copies") <= max(capacity)
+        own = F.struct((fits & open_).alias("room"), "n", F.pmod(F.xxhash64("linked", "shard"), F.lit(1 << 20)).alias("tie"), "shard")
+        best = cells.groupBy("linked").agg(F.max(F.when(fits | open_, own)).alias("best"))
+        moves = cells.withColumn("own", own).join(best, "linked").where("own < best").select(
+            "linked", "copies", "shard", "n", F.col("best.shard").alias("to"))
         moves = saved(moves, "moves")
         wanted = {(r["shard"], r["to"]): r["n"] for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
         quotas = _quotas(wanted, room)
@@ -62,9 +61,9 @@ def _propagated(cells: DataFrame, capacity: list[int], groups: int) -> DataFrame
         queued = running_total(moves, ["shard", "to"], F.col("n"), ["linked"], "ahead", groups)
         gone = queued.join(F.broadcast(allowed), ["shard", "to"]).withColumn(
             "n", F.least("n", F.col("quota") - F.col("ahead"))).where("n > 0")
-        gone = saved(gone.select("linked", "shard", "to", "n"), "gone")
-        cells = saved(cells.select("linked", "shard", "n").union(gone.select("linked", "shard", -F.col("n"))).union(
-            gone.select("linked", "to", "n")).groupBy("linked", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "cells")
+        gone = saved(gone.select("linked", "copies", "shard", "to", "n"), "gone")
+        cells = saved(cells.select("linked", "copies", "shard", "n").union(gone.select("linked", "copies", "shard", -F.col("n"))).union(
+            gone.select("linked", "copies", "to", "n")).groupBy("linked", "copies", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "cells")
     return cells
 
 
@@ -85,11 +84,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     capacity = [n_rows // shards + (s < n_rows % shards) for s in range(shards)]
 
     flagged = base.join(groups.withColumnRenamed("linked", "group"), F.col("linked") == F.col("group"), "left").select(
-        *base.columns, F.col("copies").isNotNull().alias("in_group"))
+        *base.columns, "copies", F.col("copies").isNotNull().alias("in_group"))
     flagged = saved(running_total(flagged, ["in_group"], F.lit(1), ["doc_id"], "at", n_rows), "numbered")
     linked, single = flagged.where("in_group"), flagged.where("not in_group")
 
-    start = linked.groupBy("linked", (F.col("at") % shards).cast("int").alias("shard")).agg(F.count("*").alias("n"))
+    start = linked.groupBy("linked", "copies", (F.col("at") % shards).cast("int").alias("shard")).agg(F.count("*").alias("n"))
     cells = _propagated(saved(start, "cells"), capacity, n_groups)
     load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
 
