@@ -508,3 +508,15 @@ def customer_city_moves(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customers whose re-sent rows moved them to another city, per change."""
     from estrela.operators import quality
     return quality.customer_city_moves(read_feed(spark, feed_dir, "clientes"))
+
+
+def seller_store_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stores each seller was recorded in across batches, in order."""
+    from estrela.operators import quality
+    return quality.seller_store_history(read_feed(spark, feed_dir, "vendedores"))
+
+
+def presentation_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """References of the presentation fact that no dimension row answers."""
+    from estrela.plans.presentation import orphan_report
+    return orphan_report(presentation(spark, feed_dir))

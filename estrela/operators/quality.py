@@ -413,3 +413,22 @@ def customer_city_moves(clientes: DataFrame) -> DataFrame:
     return with_previous.filter(
         (F.col("_n") > 1) & ~F.col("id_cidade").eqNullSafe(F.col("id_cidade_anterior"))
     ).select("id_cliente", "batch_id", "id_cidade_anterior", F.col("id_cidade").alias("id_cidade_nova"))
+
+
+def seller_store_history(vendedores: DataFrame) -> DataFrame:
+    """Each unbroken stay of a seller at a store: its first and last batch, and whether it is the current one.
+
+    Batches without the seller don't break a stay. A missing or unreadable
+    store counts as a store of its own, NULL.
+    """
+    seen = vendedores.select(parse_int("id_vendedor").alias("id_vendedor"), parse_int("id_loja").alias("id_loja"), "batch_id").filter(
+        F.col("id_vendedor").isNotNull()).distinct()
+    of_seller = Window.partitionBy("id_vendedor")
+    of_store = Window.partitionBy("id_vendedor", "id_loja").orderBy("batch_id")
+    numbered = seen.withColumns({
+        "_batch": F.dense_rank().over(of_seller.orderBy("batch_id")),
+        "_last": F.max("batch_id").over(of_seller),
+    }).withColumn("_stay", F.col("_batch") - F.row_number().over(of_store))
+    return numbered.groupBy("id_vendedor", "id_loja", "_stay", "_last").agg(
+        F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")).select(
+        "id_vendedor", "id_loja", "first_batch", "last_batch", (F.col("last_batch") == F.col("_last")).alias("is_current"))

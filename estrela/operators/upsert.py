@@ -138,7 +138,7 @@ def date_source(raw: RawTables) -> DataFrame:
     """Observed dates: current order dates and every delivery date, with presentation calendar columns."""
     dates = (
         raw.orders().select(F.col("data_pedido").alias("id_data"))
-        .union(raw.deliveries().select(F.col("data_entrega").alias("id_data")))
+        .union(raw.feeds["entregas"].select(parse_date("data_entrega").alias("id_data")))
         .filter(F.col("id_data").isNotNull()).distinct()
     )
     d = F.col("id_data")

@@ -1,9 +1,9 @@
 """The sales fact stored by order month, with month-range backfills.
 
 The natural-key fact is stored partitioned by ``mes_pedido`` ('yyyy-MM' of the
-order date). A backfill recomputes only the orders dated inside a month range
-(the date filter reaches the order scan) and swaps exactly those month
-partitions in; other months are never rewritten, and a rerun is idempotent.
+order date). A backfill recomputes the fact of the orders dated inside a month
+range and swaps exactly those month partitions in; other months are never
+rewritten, and a rerun is idempotent.
 """
 
 from __future__ import annotations

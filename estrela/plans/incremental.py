@@ -10,12 +10,14 @@ up to its last batch. Per commit the job
    sellers whose membership of the seller dimension changed;
 3. recomputes the fact for the order months those orders fall in, before and
    after the commit, and swaps exactly those month partitions in;
-4. appends the commit to the progress log.
+4. appends the commit, with the version of each master snapshot, to the
+   progress log.
 
 A restart reads the progress log and skips committed batches, so no batch is
-applied twice; since each step recomputes from stored state, stopping after
-any commit and restarting ends with the same fact as an uninterrupted run,
-and that fact equals a full rebuild.
+applied twice. It starts from the master versions of the last commit, not from
+newer ones that an unfinished commit left behind; so stopping anywhere and
+restarting ends with the same fact as an uninterrupted run, and that fact
+equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -55,10 +57,10 @@ class IncrementalLoad:
             return 0
         return log.agg(F.max("last_batch")).first()[0] or 0
 
-    def _commit(self, first: int, last: int) -> None:
+    def _commit(self, first: int, last: int, masters: dict[str, int]) -> None:
         row = self.spark.createDataFrame(
-            [(first, last, dt.datetime.now(dt.timezone.utc))],
-            "first_batch bigint, last_batch bigint, committed_at timestamp")
+            [(first, last, masters, dt.datetime.now(dt.timezone.utc))],
+            "first_batch bigint, last_batch bigint, masters map<string,int>, committed_at timestamp")
         append_table(row.coalesce(1), self.progress_path)
 
     def pending_batches(self) -> list[int]:
@@ -76,18 +78,23 @@ class IncrementalLoad:
     def _snapshot(self, feed: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/masters/{feed}")
 
-    def _upsert_masters(self, lo: int, hi: int) -> dict[str, tuple[DataFrame | None, DataFrame]]:
-        """Merge the commit's master rows into the stored snapshots; returns (before, after)."""
-        out = {}
+    def _committed_masters(self) -> dict[str, int]:
+        """The version of each master snapshot that the last commit used."""
+        log = read_table(self.spark, self.progress_path)
+        last = None if log is None else log.agg(F.max_by("masters", "last_batch")).first()[0]
+        return last or {}
+
+    def _upsert_masters(self, lo: int, hi: int) -> tuple[dict[str, tuple[DataFrame | None, DataFrame]], dict[str, int]]:
+        """Merge the commit's master rows into the committed snapshots; returns (before, after) and the new versions."""
+        out, versions, committed = {}, {}, self._committed_masters()
         for feed in MASTER_FEEDS:
             table = self._snapshot(feed)
-            before = table.read()
+            before = self.spark.read.parquet(table.version_path(committed[feed])) if feed in committed else None
             new_rows = self.feeds[feed].filter((F.col("batch_id") > lo) & (F.col("batch_id") <= hi))
             merged_input = new_rows if before is None else before.unionByName(new_rows)
-            version = table.publish(current_by_int_key(merged_input, FEED_COLUMNS[feed][0]))
-            after = self.spark.read.parquet(table.version_path(version))
-            out[feed] = (before, after)
-        return out
+            versions[feed] = table.publish(current_by_int_key(merged_input, FEED_COLUMNS[feed][0]))
+            out[feed] = (before, self.spark.read.parquet(table.version_path(versions[feed])))
+        return out, versions
 
     def _warehouse(self, masters: dict[str, DataFrame], hi: int) -> Warehouse:
         feeds = dict(masters)
@@ -130,7 +137,7 @@ class IncrementalLoad:
         return out.filter(F.col("id_pedido").isNotNull()).distinct()
 
     def _apply(self, lo: int, hi: int) -> None:
-        masters = self._upsert_masters(lo, hi)
+        masters, versions = self._upsert_masters(lo, hi)
         wh = self._warehouse({f: after for f, (_, after) in masters.items()}, hi)
         touched = self._touched_orders(lo, hi, masters, wh)
         months_now = wh.orders.join(touched, "id_pedido", "left_semi").filter(
@@ -145,7 +152,7 @@ class IncrementalLoad:
         if month_list:
             rebuilt = with_month(wh.fact_natural).filter(F.col(MONTH).isin(month_list))
             replace_partition_values(rebuilt, self.fact_path, MONTH, month_list)
-        self._commit(lo + 1, hi)
+        self._commit(lo + 1, hi, versions)
 
     def run(self, max_commits: int | None = None) -> int:
         """Apply pending batches in commit units; returns the number of commits made."""

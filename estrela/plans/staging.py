@@ -10,15 +10,18 @@ from estrela.sources.tables import overwrite_table
 
 
 def staging_truncate(spark: SparkSession, tables: dict[str, str], enabled: bool = False,
-                     after_load: Callable[[], object] | None = None) -> DataFrame:
+                     after_load: Callable[[], bool] | None = None) -> DataFrame:
     """Empty each named landing table (name -> Parquet path) when ``enabled``.
 
-    ``after_load`` runs first (the load that must have written its tables);
-    only if it returns without error are the tables emptied. An emptied table
-    keeps its schema and holds zero rows. Returns rows_before and rows_after
-    per table; with ``enabled`` false nothing changes.
+    ``after_load`` runs first: the load that must have committed its tables.
+    Only if it returns True are the tables emptied, and without it nothing
+    can be. An emptied table keeps its schema and holds zero rows. Returns
+    rows_before and rows_after per table; with ``enabled`` false nothing
+    changes.
     """
-    if after_load is not None:
+    if enabled and (after_load is None or after_load() is not True):
+        raise ValueError("landing tables are only emptied after a committed load")
+    if not enabled and after_load is not None:
         after_load()
     before = {name: spark.read.parquet(path).count() for name, path in tables.items()}
     if enabled:

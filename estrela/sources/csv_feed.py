@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from estrela.sources.feeds import FEED_COLUMNS, feed_schema
 
-BOM = "﻿"
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,8 +48,8 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     per_file = data.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     file_offsets = per_file.select("file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_file_offset"))
-    text = F.regexp_replace(F.col("value"), "^" + BOM, "")
-    fields = F.split(text, ";", -1)
+    # A byte-order mark stands before the header only, so data lines are kept as they are.
+    fields = F.split(F.col("value"), ";", -1)
     schema = feed_schema(feed, with_load_columns=False)
     typed = [
         F.when(F.try_element_at(fields, F.lit(i + 1)) != "", F.try_element_at(fields, F.lit(i + 1)))

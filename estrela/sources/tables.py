@@ -83,6 +83,39 @@ class SnapshotTable:
         return version
 
 
+class TableSet:
+    """Tables published together: one row in the release log makes one version of all of them current."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_releases"
+
+    def current_version(self) -> int | None:
+        log = read_table(self.spark, self.log_path)
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
+    def stage(self, tables: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
+        """Write the tables as the next version without making it current; returns it as stored."""
+        version = (self.current_version() or 0) + 1
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(self._path(name, version))
+        return version, {name: self.spark.read.parquet(self._path(name, version)) for name in tables}
+
+    def commit(self, version: int) -> None:
+        released = self.spark.createDataFrame(
+            [(version, dt.datetime.now(dt.timezone.utc))], "version int, released_at timestamp")
+        released.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def read(self, name: str) -> DataFrame | None:
+        """A table of the current version, or None before the first release."""
+        version = self.current_version()
+        return None if version is None else self.spark.read.parquet(self._path(name, version))
+
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/version-{version:06d}"
+
+
 def replace_partition_values(df: DataFrame, path: str, column: str, values: list[str]) -> None:
     """Make the partitions ``values`` of the table at ``path`` hold exactly the rows of ``df``.
 

@@ -34,9 +34,9 @@ def maintain_order_versions(spark: SparkSession, pedidos_dir: str, state_dir: st
     keyed = (stream.withColumn("id_pedido_key", parse_int("id_pedido"))
              .filter(F.col("id_pedido_key").isNotNull())
              .withColumn("_row", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in ORDER_COLUMNS])))
-    agg = (keyed.dropDuplicates(["id_pedido_key", "_row"] + ORDER_COLUMNS)
-           .groupBy("id_pedido_key")
-           .agg(F.count(F.lit(1)).alias("versions"),
+    # Repeated rows stay in: a re-send of earlier content is current again if its batch is the highest.
+    agg = (keyed.groupBy("id_pedido_key")
+           .agg(F.size(F.collect_set("_row")).cast("bigint").alias("versions"),
                 F.max(F.struct("batch_id", *ORDER_COLUMNS)).alias("best")))
     run_to_changelog(agg, *_dirs(state_dir, "orders"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from estrela.plans.backfill import backfill_months, read_stored_fact, store_fact
@@ -14,7 +15,8 @@ from estrela.plans.staging import staging_truncate
 from estrela.plans.warehouse import Warehouse
 from estrela.sources.csv_feed import read_csv_feed, staged_row_text
 from estrela.sources.feeds import FEED_COLUMNS, read_feeds
-from tests.feeds import worked_example
+from estrela.sources.tables import TableSet
+from tests.feeds import feed, worked_example
 
 AS_OF = dt.date(2024, 12, 31)
 LOAD_TS = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
@@ -71,8 +73,12 @@ def test_staging_truncate_is_opt_in(spark, data_root, scratch_dir):
     src.write.parquet(path)
     kept = staging_truncate(spark, {"cidades": path}).first()
     assert kept["rows_before"] == kept["rows_after"] == src.count()
+    for load in (None, lambda: False):
+        with pytest.raises(ValueError):
+            staging_truncate(spark, {"cidades": path}, enabled=True, after_load=load)
+    assert spark.read.parquet(path).count() == src.count()
     loaded = []
-    emptied = staging_truncate(spark, {"cidades": path}, enabled=True, after_load=lambda: loaded.append(1)).first()
+    emptied = staging_truncate(spark, {"cidades": path}, enabled=True, after_load=lambda: not loaded.append(1)).first()
     assert loaded == [1] and emptied["rows_after"] == 0
     assert spark.read.parquet(path).schema == src.schema
 
@@ -119,3 +125,36 @@ def test_replacing_months_empties_a_month_left_without_rows(spark, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("x", "mes").collect())
     assert got == [(1, "2024-01"), (2, "2024-03"), (3, "2024-03")]
     assert not any(name.startswith("mes=2024-02") for name in os.listdir(path))
+
+
+def test_missing_required_value_keeps_the_old_version_current(spark, scratch_dir):
+    feeds = worked_example(spark)
+    good = rebuild_warehouse(spark, Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS), scratch_dir)
+    # a product without a name breaks a required column
+    feeds["produtos"] = feeds["produtos"].unionByName(feed(spark, "produtos", [("4", None, "c", "m", "1")]))
+    bad = rebuild_warehouse(spark, Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS), scratch_dir)
+    assert good["published"].first()["published"] and not bad["published"].first()["published"]
+    assert dict(bad["table_counts"].collect())["dim_produto"] == 4
+    release = TableSet(spark, f"{scratch_dir}/dw")
+    assert release.current_version() == 1 and release.read("dim_produto").count() == 3
+
+
+def test_incremental_load_survives_a_stop_inside_a_commit(spark, scratch_dir):
+    feeds = worked_example(spark)
+    # customer 77 and its order's delivery arrive one batch later than the order
+    feeds["clientes"] = feeds["clientes"].unionByName(feed(spark, "clientes", [("77", "rui", "01/07/1990", "M", "1")], batch=2))
+    for step in ("_touched_orders", "_commit"):
+        state = f"{scratch_dir}/{step}"
+        load = IncrementalLoad(spark, feeds, state, AS_OF, LOAD_TS)
+        assert load.run(max_commits=1) == 1
+
+        def stop(*args):
+            raise RuntimeError("stopped")
+
+        setattr(load, step, stop)
+        with pytest.raises(RuntimeError):
+            load.run()
+        again = IncrementalLoad(spark, feeds, state, AS_OF, LOAD_TS)
+        assert again.run() == 1
+        assert same_rows(again.fact(), Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS).fact_natural)
+        assert again.fact().filter("id_cliente = 77").count() == 1

@@ -83,3 +83,24 @@ def test_appending_the_fact_adds_rows(spark, scratch_dir):
     load_presentation(spark, feeds, out, dt.date(2025, 4, 1))
     counts = load_presentation(spark, feeds, out, dt.date(2025, 4, 1), append_fact=True).first()
     assert counts["qt_vendas"] == 18
+
+
+def test_calendar_keeps_dates_of_deliveries_with_a_bad_order_id(spark):
+    from estrela.operators.upsert import RawTables, date_source
+    from tests.feeds import feed, worked_example
+
+    feeds = worked_example(spark)
+    feeds["entregas"] = feed(spark, "entregas", [("1", "x7", "31/08/2022", "rapido", "1")])
+    assert sorted(str(r[0]) for r in date_source(RawTables(feeds)).select("id_data").collect()) == ["2022-08-31", "2024-03-10"]
+
+
+def test_orphan_report_names_all_twelve_references(spark):
+    import datetime as dt
+
+    from estrela.plans.presentation import PresentationLayer, orphan_report
+    from tests.feeds import worked_example
+
+    found = {(r["coluna"], r["valor"]): r["n_rows"] for r in orphan_report(
+        PresentationLayer(spark, worked_example(spark), dt.date(2024, 12, 31))).collect()}
+    assert len({c for c, _ in found}) == 12
+    assert found["id_produto", "99"] == 1 and found["id_fx_etaria", None] == 0

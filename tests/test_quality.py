@@ -54,3 +54,12 @@ def test_padded_forms(spark):
     feeds["lojas"] = feed(spark, "lojas", [("01", "a", "7", None), ("1", "a", " 7 ", None), ("2", "b", "x", None)])
     got = {(r["coluna"], r["id"]): list(r["forms"]) for r in quality.padded_id_conflicts(feeds).collect()}
     assert got == {("lojas.id_loja", 1): ["01", "1"], ("lojas.id_cidade", 7): [" 7 ", "7"]}
+
+
+def test_seller_store_history_lists_each_stay(spark):
+    from estrela.operators.quality import seller_store_history
+    from tests.feeds import feed
+
+    rows = [("07", "ana", "5", 1), ("7", "ana", "5", 30), ("7", "ana", "9", 40), ("7", "ana", "5", 90), ("7", "ana", "5", 90), ("x", "b", "1", 1)]
+    found = seller_store_history(feed(spark, "vendedores", rows)).collect()
+    assert sorted(tuple(r) for r in found) == [(7, 5, 1, 30, False), (7, 5, 90, 90, True), (7, 9, 40, 40, False)]

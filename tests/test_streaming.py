@@ -12,6 +12,7 @@ from estrela.operators.typing import typed_orders
 from estrela.plans.warehouse import Warehouse
 from estrela.sources.feeds import read_feeds
 from estrela.streaming import jobs as streaming
+from tests.feeds import feed
 
 AS_OF = dt.date(2024, 12, 31)
 LOAD_TS = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
@@ -74,3 +75,15 @@ def test_streaming_results_match_reference_sql(spark, data_root, scratch_dir):
     for name, df in results.items():
         got = Counter(tuple(normalise(v) for v in r) for r in df.collect())
         assert got == duckdb_rows(feed_dir, reference_sql(name)), name
+
+
+def test_resent_earlier_content_is_current_again(spark, scratch_dir):
+    a, b = ("7", "1", "1", "10/03/2024", "5"), ("7", "1", "2", "10/03/2024", "6")
+    rows = [feed(spark, "pedidos", [row], batch) for batch, row in ((1, a), (2, b), (3, a))]
+    for name, groups in (("one", [rows]), ("three", [[r] for r in rows])):
+        for group in groups:
+            for row in group:
+                row.write.mode("append").parquet(f"{scratch_dir}/{name}/landing")
+            state = streaming.order_state(spark, f"{scratch_dir}/{name}/landing", f"{scratch_dir}/{name}/state")
+        found = state.first()
+        assert (found["id_vendedor"], found["batch_id"], found["versions"]) == (1, 3, 2)
