@@ -468,7 +468,6 @@ def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 BACKFILL_FIRST_MONTH = "2023-11"
 BACKFILL_LAST_MONTH = "2024-02"
-BATCHES_PER_COMMIT = 200
 
 
 def fact_backfill_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -483,11 +482,10 @@ def fact_backfill_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def incremental_batch_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Load the fact batch range by batch range with a durable progress log; return the final fact."""
+    """Load the fact batch by batch, each with its own commit; return the final fact."""
     from estrela.plans.incremental import IncrementalLoad
     from estrela.session import job_dir
-    load = IncrementalLoad(spark, read_feeds(spark, feed_dir), job_dir(spark, "incremental"),
-                           AS_OF, LOAD_TS, batches_per_commit=BATCHES_PER_COMMIT)
+    load = IncrementalLoad(spark, read_feeds(spark, feed_dir), job_dir(spark, "incremental"))
     load.run()
     return load.fact()
 

@@ -42,25 +42,28 @@ def line_amounts(items: DataFrame) -> DataFrame:
     )
 
 
-def order_line_base(items: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def order_line_base(items: DataFrame, orders: DataFrame, deliveries: DataFrame,
+                    order_key: list[str] | None = None) -> DataFrame:
     """Each typed line of a current order, once per delivery row of that order.
 
     ``items`` are typed lines, ``orders`` current typed orders (one per id),
     ``deliveries`` typed delivery rows. The order's total quantity comes from a
     window over the lines partitioned by order, so the lines are shuffled once
-    by order id and that partitioning also serves both joins.
+    by order id and that partitioning also serves both joins. ``order_key`` names
+    the columns that tell orders apart when the inputs hold several states of one.
     """
-    per_order = Window.partitionBy("id_pedido")
+    key = order_key or ["id_pedido"]
+    per_order = Window.partitionBy(*key)
     lines = items.select(
-        "id_pedido", "id_produto", "quantidade", "preco_unitario",
+        *key, "id_produto", "quantidade", "preco_unitario",
         F.coalesce(F.col("desconto"), F.lit(0).cast("decimal(10,4)")).alias("desconto"),
         F.sum("quantidade").over(per_order).cast("bigint").alias("qtde_total"),
     )
-    heads = orders.select("id_pedido", "id_cliente", "id_vendedor", "data_pedido", "valor_total")
-    dels = deliveries.select("id_pedido", "id_entrega", "data_entrega", "transportadora", "custo_frete")
-    joined = lines.join(heads, "id_pedido", "inner").join(dels, "id_pedido", "left")
+    heads = orders.select(*key, "id_cliente", "id_vendedor", "data_pedido", "valor_total")
+    dels = deliveries.select(*key, "id_entrega", "data_entrega", "transportadora", "custo_frete")
+    joined = lines.join(heads, key, "inner").join(dels, key, "left")
     return joined.select(
-        "id_pedido", "id_produto", "quantidade", "preco_unitario", "desconto",
+        *key, "id_produto", "quantidade", "preco_unitario", "desconto",
         "id_cliente", "id_vendedor", "data_pedido", "valor_total",
         "id_entrega", "data_entrega", "transportadora", "custo_frete", "qtde_total",
     )

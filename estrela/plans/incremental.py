@@ -1,176 +1,214 @@
-"""Batch-by-batch load of the star with a durable progress log.
-
-Batches are applied in ``batch_id`` order; each commit sees only rows loaded
-up to its last batch. Per commit the job
-
-1. merges the commit's master rows into the stored current snapshots
-   (latest batch wins) and publishes them as new versions;
-2. finds the orders the commit touches: orders, lines or deliveries that
-   arrived, orders of customers and products that now exist, and orders of
-   sellers whose membership of the seller dimension changed;
-3. recomputes the fact for the order months those orders fall in, before and
-   after the commit, and swaps exactly those month partitions in;
-4. appends the commit, with the version of each master snapshot, to the
-   progress log.
-
-A restart reads the progress log and skips committed batches, so no batch is
-applied twice. It starts from the master versions of the last commit, not from
-newer ones that an unfinished commit left behind; so stopping anywhere and
-restarting ends with the same fact as an uninterrupted run, and that fact
-equals a full rebuild.
+"""Loads the sales fact batch by batch, with one durable commit per batch.
+
+A run first prepares all pending batches together, then commits them one by
+one in ``batch_id`` order:
+
+1. Per master feed, the row of each key and batch joins the stored masters.
+2. Each order is paired with the pending batches that change it: those that
+   bring its header, lines or deliveries, and those in which its customer, one
+   of its products or its seller enters (or leaves) a dimension later.
+3. The fact rows of these orders are computed as of each such batch, from rows
+   loaded up to that batch only. Other orders are not read past step 2.
+4. One row per batch is appended to the progress log. It names the run that
+   prepared the batch, and only rows of logged runs and batches are ever read.
+
+So a stop at any point leaves the last committed batch current, and a restart
+prepares the remaining batches anew. After the last batch the fact equals a full
+rebuild.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrela.functions.parsing import parse_int
-from estrela.operators.snapshot import current_by_int_key
-from estrela.plans.backfill import MONTH, order_month, read_stored_fact, with_month
-from estrela.plans.warehouse import Warehouse
+from estrela.operators import facts
+from estrela.operators.dimensions import UNKNOWN_CARRIER
+from estrela.operators.snapshot import current_by_int_key, current_rows
+from estrela.operators.typing import typed_deliveries, typed_items, typed_orders
 from estrela.sources.feeds import FEED_COLUMNS
-from estrela.sources.tables import SnapshotTable, append_table, read_table, replace_partition_values
+from estrela.sources.tables import read_table
 
 MASTER_FEEDS = ["clientes", "cidades", "produtos", "lojas", "vendedores"]
 TRANSACTION_FEEDS = ["pedidos", "itens_pedidos", "entregas"]
+STILL_VALID = 2**62  # end of a span that no later batch has closed
+FACT_SCHEMA = """numero_pedido int, id_cliente int, id_produto int, id_vendedor int, data_pedido date,
+    data_entrega date, nome_transportadora string, quantidade int, valor_bruto decimal(18,2),
+    valor_desconto decimal(18,2), valor_liquido decimal(18,2), valor_frete decimal(18,2), prazo_entrega_dias int"""
+
+
+def first_batches(master: DataFrame, key: str) -> DataFrame:
+    """The batch in which each key of a master feed first arrived."""
+    return master.groupBy(parse_int(key).alias(key)).agg(F.min("batch_id").alias("since"))
+
+
+def reference_spans(master: DataFrame, key: str, reference: str, name: str) -> DataFrame:
+    """From which batch until before which other batch a key pointed at a reference."""
+    versions = Window.partitionBy(key).orderBy("batch_id")
+    return master.select(parse_int(key).alias(key), parse_int(reference).alias(reference), "batch_id").select(
+        key, reference, F.col("batch_id").alias(f"{name}_since"),
+        F.lead("batch_id", 1, STILL_VALID).over(versions).alias(f"{name}_until"))
+
+
+def seller_terms(sellers: DataFrame, stores: DataFrame, cities: DataFrame) -> DataFrame:
+    """Unbroken spans of batches in which a seller belongs to the seller dimension.
+
+    A seller belongs while their store is known and lies in a known city.
+    """
+    spans = (
+        reference_spans(sellers, "id_vendedor", "id_loja", "seller")
+        .join(reference_spans(stores, "id_loja", "id_cidade", "store"), "id_loja")
+        .join(first_batches(cities, "id_cidade"), "id_cidade")
+        .select("id_vendedor", F.greatest("seller_since", "store_since", "since").alias("since"),
+                F.least("seller_until", "store_until").alias("until"))
+        .filter(F.col("since") < F.col("until"))
+    )
+    in_order = Window.partitionBy("id_vendedor").orderBy("since")
+    gap = F.coalesce(F.lag("until").over(in_order) < F.col("since"), F.lit(True))
+    return (
+        spans.withColumn("gap", gap.cast("int"))
+        .withColumn("term", F.sum("gap").over(in_order))
+        .groupBy("id_vendedor", "term").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .drop("term")
+    )
 
 
 class IncrementalLoad:
-    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], state_dir: str,
-                 as_of: dt.date, load_ts: dt.datetime, batches_per_commit: int = 1):
+    """The natural-key sales fact and its masters under ``state_dir``, loaded from growing feeds."""
+
+    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], state_dir: str):
         self.spark = spark
         self.feeds = feeds
         self.root = state_dir.rstrip("/")
-        self.as_of = as_of
-        self.load_ts = load_ts
-        self.batches_per_commit = batches_per_commit
         self.progress_path = f"{self.root}/_progress"
-        self.fact_path = f"{self.root}/fact"
 
     # progress ----------------------------------------------------------------
     def committed_batch(self) -> int:
         log = read_table(self.spark, self.progress_path)
-        if log is None:
-            return 0
-        return log.agg(F.max("last_batch")).first()[0] or 0
-
-    def _commit(self, first: int, last: int, masters: dict[str, int]) -> None:
-        row = self.spark.createDataFrame(
-            [(first, last, masters, dt.datetime.now(dt.timezone.utc))],
-            "first_batch bigint, last_batch bigint, masters map<string,int>, committed_at timestamp")
-        append_table(row.coalesce(1), self.progress_path)
+        return 0 if log is None else log.agg(F.max("batch_id")).first()[0] or 0
 
     def pending_batches(self) -> list[int]:
         """Batch ids not yet committed, in increasing order (one per daily load)."""
         done = self.committed_batch()
         ids = None
-        for feed in FEED_COLUMNS:
-            if feed == "gerentes":
-                continue
+        for feed in MASTER_FEEDS + TRANSACTION_FEEDS:
             b = self.feeds[feed].select("batch_id").filter(F.col("batch_id") > done).distinct()
             ids = b if ids is None else ids.union(b)
         return sorted(r[0] for r in ids.distinct().collect())
 
-    # state -------------------------------------------------------------------
-    def _snapshot(self, feed: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/masters/{feed}")
+    def _commit(self, batch: int, run: str) -> None:
+        entry = self.spark.range(0, 1, 1, 1).select(
+            F.lit(batch).cast("bigint").alias("batch_id"), F.lit(run).alias("run"),
+            F.current_timestamp().alias("committed_at"))
+        entry.write.mode("append").parquet(self.progress_path)
 
-    def _committed_masters(self) -> dict[str, int]:
-        """The version of each master snapshot that the last commit used."""
+    # stored rows -------------------------------------------------------------
+    def _store(self, rows: DataFrame, name: str, run: str) -> None:
+        rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{self.root}/{name}")
+
+    def _stored(self, name: str, run: str | None = None) -> DataFrame:
+        """Committed rows of a stored table, and those that ``run`` has prepared."""
+        rows = self.spark.read.parquet(f"{self.root}/{name}")
         log = read_table(self.spark, self.progress_path)
-        last = None if log is None else log.agg(F.max_by("masters", "last_batch")).first()[0]
-        return last or {}
+        if log is None:
+            return rows.filter(F.col("run") == F.lit(run))
+        committed = rows.join(log.select("run", "batch_id"), ["run", "batch_id"], "left_semi").select(*rows.columns)
+        return committed if run is None else committed.union(rows.filter(F.col("run") == run))
 
-    def _upsert_masters(self, lo: int, hi: int) -> tuple[dict[str, tuple[DataFrame | None, DataFrame]], dict[str, int]]:
-        """Merge the commit's master rows into the committed snapshots; returns (before, after) and the new versions."""
-        out, versions, committed = {}, {}, self._committed_masters()
+    # preparation -------------------------------------------------------------
+    def _store_masters(self, pending: Column, run: str) -> None:
         for feed in MASTER_FEEDS:
-            table = self._snapshot(feed)
-            before = self.spark.read.parquet(table.version_path(committed[feed])) if feed in committed else None
-            new_rows = self.feeds[feed].filter((F.col("batch_id") > lo) & (F.col("batch_id") <= hi))
-            merged_input = new_rows if before is None else before.unionByName(new_rows)
-            versions[feed] = table.publish(current_by_int_key(merged_input, FEED_COLUMNS[feed][0]))
-            out[feed] = (before, self.spark.read.parquet(table.version_path(versions[feed])))
-        return out, versions
-
-    def _warehouse(self, masters: dict[str, DataFrame], hi: int) -> Warehouse:
-        feeds = dict(masters)
-        for feed in TRANSACTION_FEEDS:
-            feeds[feed] = self.feeds[feed].filter(F.col("batch_id") <= hi)
-        return Warehouse(self.spark, feeds, as_of=self.as_of, load_ts=self.load_ts, dense_keys=False)
-
-    @staticmethod
-    def _keys(df: DataFrame | None, feed: str) -> DataFrame | None:
-        if df is None:
-            return None
-        return df.select(parse_int(FEED_COLUMNS[feed][0]).alias("k")).distinct()
-
-    def _touched_orders(self, lo: int, hi: int, masters, wh: Warehouse) -> DataFrame:
-        """Ids of orders whose fact rows may change in this commit."""
-        window = (F.col("batch_id") > lo) & (F.col("batch_id") <= hi)
-        ids = [self.feeds[f].filter(window).select(parse_int("id_pedido").alias("id_pedido"))
-               for f in TRANSACTION_FEEDS]
-
-        def new_keys(feed: str) -> DataFrame:
-            before, after = masters[feed]
-            keys_after = self._keys(after, feed)
-            keys_before = self._keys(before, feed)
-            return keys_after if keys_before is None else keys_after.join(keys_before, "k", "left_anti")
-
-        orders = wh.orders.select("id_pedido", "id_cliente", "id_vendedor")
-        ids.append(orders.join(new_keys("clientes"), F.col("id_cliente") == F.col("k"), "left_semi")
-                   .select("id_pedido"))
-        ids.append(wh.items.join(new_keys("produtos"), F.col("id_produto") == F.col("k"), "left_semi")
-                   .select("id_pedido"))
-        sellers_now = wh.dim_seller.select(F.col("id_vendedor").alias("k"))
-        before = {f: (b if b is not None else a.limit(0)) for f, (b, a) in masters.items()}
-        sellers_then = self._warehouse(before, lo).dim_seller.select(F.col("id_vendedor").alias("k"))
-        changed = sellers_now.join(sellers_then, "k", "left_anti").union(
-            sellers_then.join(sellers_now, "k", "left_anti"))
-        ids.append(orders.join(changed, F.col("id_vendedor") == F.col("k"), "left_semi").select("id_pedido"))
-        out = ids[0]
-        for d in ids[1:]:
-            out = out.union(d)
+            key = parse_int(FEED_COLUMNS[feed][0])
+            arrived = self.feeds[feed].filter(pending & key.isNotNull())
+            self._store(current_rows(arrived, F.struct(key, "batch_id")), f"masters/{feed}", run)
+
+    def _changes(self, pending: Column, loaded: dict[str, DataFrame], customers: DataFrame,
+                 products: DataFrame, terms: DataFrame) -> DataFrame:
+        """Pairs of an order and a pending batch that may change its fact rows."""
+        pairs = [self.feeds[f].filter(pending).select(parse_int("id_pedido").alias("id_pedido"), "batch_id")
+                 for f in TRANSACTION_FEEDS]
+
+        def changed_later(feed: str, key: str, events: DataFrame) -> DataFrame:
+            rows = loaded[feed].select(parse_int("id_pedido").alias("id_pedido"), parse_int(key).alias(key),
+                                       F.col("batch_id").alias("row_batch"))
+            events = events.withColumnRenamed("since", "batch_id").filter(pending)
+            return rows.join(events, key).filter(F.col("row_batch") < F.col("batch_id")).select("id_pedido", "batch_id")
+
+        term_ends = terms.select("id_vendedor", F.explode(F.array("since", "until")).alias("since"))
+        pairs += [changed_later("pedidos", "id_cliente", customers),
+                  changed_later("itens_pedidos", "id_produto", products),
+                  changed_later("pedidos", "id_vendedor", term_ends)]
+        out = pairs[0]
+        for p in pairs[1:]:
+            out = out.union(p)
         return out.filter(F.col("id_pedido").isNotNull()).distinct()
 
-    def _apply(self, lo: int, hi: int) -> None:
-        masters, versions = self._upsert_masters(lo, hi)
-        wh = self._warehouse({f: after for f, (_, after) in masters.items()}, hi)
-        touched = self._touched_orders(lo, hi, masters, wh)
-        months_now = wh.orders.join(touched, "id_pedido", "left_semi").filter(
-            F.col("data_pedido").isNotNull()).select(order_month().alias(MONTH))
-        stored = read_table(self.spark, self.fact_path)
-        months = months_now
-        if stored is not None:
-            months_then = stored.join(touched.withColumnRenamed("id_pedido", "numero_pedido"),
-                                      "numero_pedido", "left_semi").select(MONTH)
-            months = months.union(months_then)
-        month_list = sorted(r[0] for r in months.distinct().collect())
-        if month_list:
-            rebuilt = with_month(wh.fact_natural).filter(F.col(MONTH).isin(month_list))
-            replace_partition_values(rebuilt, self.fact_path, MONTH, month_list)
-        self._commit(lo + 1, hi, versions)
-
-    def run(self, max_commits: int | None = None) -> int:
-        """Apply pending batches in commit units; returns the number of commits made."""
-        pending = self.pending_batches()
-        commits = 0
-        done = self.committed_batch()
-        for i in range(0, len(pending), self.batches_per_commit):
-            if max_commits is not None and commits >= max_commits:
-                break
-            hi = pending[min(i + self.batches_per_commit, len(pending)) - 1]
-            self._apply(done, hi)
-            done = hi
-            commits += 1
-        return commits
+    def _fact_as_of(self, changes: DataFrame, loaded: dict[str, DataFrame], customers: DataFrame,
+                    products: DataFrame, terms: DataFrame) -> DataFrame:
+        """The fact rows of each changed order, as of the batch that changes it."""
+        changes = changes.select("id_pedido", F.col("batch_id").alias("as_of"))
+
+        def known(rows: DataFrame) -> DataFrame:
+            return rows.join(changes, "id_pedido").filter(F.col("batch_id") <= F.col("as_of"))
+
+        headers = loaded["pedidos"].join(changes.withColumnRenamed("id_pedido", "order"),
+                                         parse_int("id_pedido") == F.col("order"))
+        headers = current_rows(headers.filter(F.col("batch_id") <= F.col("as_of")), F.struct("order", "as_of"))
+        orders = typed_orders(headers.withColumn("batch_id", F.col("as_of"))).withColumnRenamed("batch_id", "as_of")
+        base = facts.order_line_base(known(typed_items(loaded["itens_pedidos"])), orders,
+                                     known(typed_deliveries(loaded["entregas"])), ["id_pedido", "as_of"])
+        carrier = F.col("transportadora")
+        terms = terms.withColumnRenamed("id_vendedor", "seller")
+        return (
+            base.filter(F.col("data_pedido").isNotNull())
+            .join(customers.withColumnRenamed("since", "customer_since"), "id_cliente")
+            .join(products.withColumnRenamed("since", "product_since"), "id_produto")
+            .filter(F.greatest("customer_since", "product_since") <= F.col("as_of"))
+            .join(terms, (F.col("id_vendedor") == F.col("seller")) & (F.col("since") <= F.col("as_of"))
+                  & (F.col("as_of") < F.col("until")), "left")
+            .select(F.col("id_pedido").alias("numero_pedido"), "id_cliente", "id_produto",
+                    F.col("seller").alias("id_vendedor"), "data_pedido", "data_entrega",
+                    F.when(carrier != "", carrier).otherwise(UNKNOWN_CARRIER).alias("nome_transportadora"),
+                    "quantidade", *facts.line_amount_columns(), facts.freight_share().alias("valor_frete"),
+                    facts.lead_time_days().alias("prazo_entrega_dias"), F.col("as_of").alias("batch_id"))
+        )
+
+    def _prepare(self, done: int, last: int) -> str:
+        """Store what the batches after ``done`` up to ``last`` change; returns the name of the run."""
+        run = f"run-{uuid.uuid4().hex}"
+        pending = (F.col("batch_id") > done) & (F.col("batch_id") <= last)
+        self._store_masters(pending, run)
+        masters = {feed: self._stored(f"masters/{feed}", run) for feed in MASTER_FEEDS}
+        loaded = {feed: self.feeds[feed].filter(F.col("batch_id") <= last) for feed in TRANSACTION_FEEDS}
+        lookups = (first_batches(masters["clientes"], "id_cliente"), first_batches(masters["produtos"], "id_produto"),
+                   seller_terms(masters["vendedores"], masters["lojas"], masters["cidades"]))
+        self._store(self._changes(pending, loaded, *lookups), "changes", run)
+        changes = self.spark.read.parquet(f"{self.root}/changes").filter(F.col("run") == run)
+        self._store(self._fact_as_of(changes, loaded, *lookups), "fact", run)
+        return run
+
+    def run(self, max_batches: int | None = None) -> int:
+        """Load the pending batches, or the first ``max_batches`` of them; returns how many were committed."""
+        pending = self.pending_batches()[:max_batches]
+        if pending:
+            run = self._prepare(self.committed_batch(), pending[-1])
+            for batch in pending:
+                self._commit(batch, run)
+        return len(pending)
+
+    # results -----------------------------------------------------------------
+    def master(self, feed: str) -> DataFrame:
+        """Current rows of a master feed as of the last committed batch."""
+        return current_by_int_key(self._stored(f"masters/{feed}").drop("run"), FEED_COLUMNS[feed][0])
 
     def fact(self) -> DataFrame:
-        """The loaded fact on natural keys (empty before the first commit)."""
-        stored = read_table(self.spark, self.fact_path)
-        if stored is None:
-            return self._warehouse({f: self.feeds[f].limit(0) for f in MASTER_FEEDS}, 0).fact_natural.limit(0)
-        return read_stored_fact(self.spark, self.fact_path)
+        """The fact on natural keys as of the last committed batch (empty before the first)."""
+        if self.committed_batch() == 0:
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        latest = self._stored("changes").groupBy(F.col("id_pedido").alias("numero_pedido")).agg(
+            F.max(F.struct("batch_id", "run")).alias("latest")).select("numero_pedido", "latest.*")
+        rows = self.spark.read.parquet(f"{self.root}/fact")
+        return rows.join(latest, ["numero_pedido", "batch_id", "run"], "left_semi").select(*facts.NATURAL_FACT_COLUMNS)

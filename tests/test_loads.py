@@ -12,6 +12,7 @@ from estrela.plans.backfill import backfill_months, read_stored_fact, store_fact
 from estrela.plans.incremental import IncrementalLoad
 from estrela.plans.rebuild import rebuild_warehouse
 from estrela.plans.staging import staging_truncate
+from estrela.operators.snapshot import current_by_int_key
 from estrela.plans.warehouse import Warehouse
 from estrela.sources.csv_feed import read_csv_feed, staged_row_text
 from estrela.sources.feeds import FEED_COLUMNS, read_feeds
@@ -55,16 +56,24 @@ def test_backfill_touches_only_its_months(spark, data_root, scratch_dir):
 
 def test_incremental_load_resumes_and_equals_rebuild(spark, data_root, scratch_dir):
     feeds = read_feeds(spark, os.path.join(data_root, "sf0.001"))
+    for name in ("pedidos", "clientes", "vendedores"):
+        assert feeds[name].filter("batch_id > 400").count() > 0
     state = f"{scratch_dir}/incremental"
-    first = IncrementalLoad(spark, feeds, state, AS_OF, LOAD_TS, batches_per_commit=300)
-    assert first.run(max_commits=2) == 2
+    first = IncrementalLoad(spark, feeds, state)
+    assert first.run(max_batches=400) == 400
     committed = first.committed_batch()
-    resumed = IncrementalLoad(spark, feeds, state, AS_OF, LOAD_TS, batches_per_commit=300)
+    seen = {name: df.filter(F.col("batch_id") <= committed) for name, df in feeds.items()}
+    assert same_rows(first.fact(), Warehouse(spark, seen, as_of=AS_OF, load_ts=LOAD_TS).fact_natural)
+    resumed = IncrementalLoad(spark, feeds, state)
     assert min(resumed.pending_batches()) > committed
     resumed.run()
     assert resumed.pending_batches() == []
-    rebuilt = Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS).fact_natural
-    assert same_rows(resumed.fact(), rebuilt)
+    log = spark.read.parquet(resumed.progress_path)
+    batches = feeds["pedidos"].select("batch_id").distinct()
+    assert log.count() == log.select("batch_id").distinct().count()
+    assert batches.join(log, "batch_id", "left_anti").count() == 0
+    assert same_rows(resumed.fact(), Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS).fact_natural)
+    assert same_rows(resumed.master("lojas"), current_by_int_key(feeds["lojas"], "id_loja"))
 
 
 def test_staging_truncate_is_opt_in(spark, data_root, scratch_dir):
@@ -139,22 +148,57 @@ def test_missing_required_value_keeps_the_old_version_current(spark, scratch_dir
     assert release.current_version() == 1 and release.read("dim_produto").count() == 3
 
 
-def test_incremental_load_survives_a_stop_inside_a_commit(spark, scratch_dir):
+def test_incremental_load_survives_a_stop_at_any_step(spark, scratch_dir):
     feeds = worked_example(spark)
-    # customer 77 and its order's delivery arrive one batch later than the order
-    feeds["clientes"] = feeds["clientes"].unionByName(feed(spark, "clientes", [("77", "rui", "01/07/1990", "M", "1")], batch=2))
-    for step in ("_touched_orders", "_commit"):
-        state = f"{scratch_dir}/{step}"
-        load = IncrementalLoad(spark, feeds, state, AS_OF, LOAD_TS)
-        assert load.run(max_commits=1) == 1
-
-        def stop(*args):
-            raise RuntimeError("stopped")
+    later = {
+        # customer 77 arrives after their order, which an even later batch gives to an unknown customer
+        "clientes": [("77", "rui", "01/07/1990", "M", "1", 2)],
+        "pedidos": [("5", "88", "1", "10/03/2024", "0", 5)],
+        # the only store moves to an unknown city and back, so its seller leaves the dimension for a while
+        "lojas": [("1", "Web", "9", "G1", 3), ("1", "Web", "1", "G1", 4)],
+    }
+    for name, rows in later.items():
+        feeds[name] = feeds[name].unionByName(feed(spark, name, rows))
+
+    def rebuilt(last):
+        seen = {name: df.filter(F.col("batch_id") <= last) for name, df in feeds.items()}
+        return Warehouse(spark, seen, as_of=AS_OF, load_ts=LOAD_TS).fact_natural
+
+    state = f"{scratch_dir}/stops"
+    assert IncrementalLoad(spark, feeds, state).fact().count() == 0
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    stops = {2: "_changes", 3: "_fact_as_of", 4: "_commit"}
+    for batch in range(1, 6):
+        if batch in stops:
+            load = IncrementalLoad(spark, feeds, state)
+            setattr(load, stops[batch], stop)
+            with pytest.raises(RuntimeError):
+                load.run()
+        load = IncrementalLoad(spark, feeds, state)
+        assert load.run(max_batches=1) == 1 and load.committed_batch() == batch
+        assert same_rows(load.fact(), rebuilt(batch))
+    assert load.fact().filter("id_cliente = 77").count() == 0 and load.run() == 0
+
+
+def test_incremental_load_keeps_the_batches_committed_before_a_stop(spark, scratch_dir):
+    feeds = worked_example(spark)
+    feeds["itens_pedidos"] = feeds["itens_pedidos"].unionByName(
+        feed(spark, "itens_pedidos", [("3", "2", "4", "2", "0", 2), ("4", "3", "1", "5", "0", 3)]))
+    load = IncrementalLoad(spark, feeds, f"{scratch_dir}/half")
+    commit = load._commit
 
-        setattr(load, step, stop)
-        with pytest.raises(RuntimeError):
-            load.run()
-        again = IncrementalLoad(spark, feeds, state, AS_OF, LOAD_TS)
-        assert again.run() == 1
-        assert same_rows(again.fact(), Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS).fact_natural)
-        assert again.fact().filter("id_cliente = 77").count() == 1
+    def stop_at_third(batch, run):
+        if batch == 3:
+            raise RuntimeError("stopped")
+        commit(batch, run)
+
+    load._commit = stop_at_third
+    with pytest.raises(RuntimeError):
+        load.run()
+    again = IncrementalLoad(spark, feeds, f"{scratch_dir}/half")
+    assert again.committed_batch() == 2 and again.fact().count() == 8
+    assert again.run() == 1 and again.fact().count() == 10
+    assert same_rows(again.fact(), Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS).fact_natural)
