@@ -19,8 +19,10 @@ rebuild.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from estrela.operators.dimensions import UNKNOWN_CARRIER
 from estrela.operators.snapshot import current_by_int_key, current_rows
 from estrela.operators.typing import typed_deliveries, typed_items, typed_orders
 from estrela.sources.feeds import FEED_COLUMNS
-from estrela.sources.tables import read_table
+from estrela.sources.tables import append_record
 
 MASTER_FEEDS = ["clientes", "cidades", "produtos", "lojas", "vendedores"]
 TRANSACTION_FEEDS = ["pedidos", "itens_pedidos", "entregas"]
@@ -86,8 +88,15 @@ class IncrementalLoad:
         self.progress_path = f"{self.root}/_progress"
 
     # progress ----------------------------------------------------------------
+    def progress(self) -> DataFrame | None:
+        """One row per committed batch with the run that prepared it; None before the first."""
+        try:
+            return self.spark.read.schema("batch_id bigint, run string, committed_at timestamp").json(self.progress_path)
+        except AnalysisException:
+            return None
+
     def committed_batch(self) -> int:
-        log = read_table(self.spark, self.progress_path)
+        log = self.progress()
         return 0 if log is None else log.agg(F.max("batch_id")).first()[0] or 0
 
     def pending_batches(self) -> list[int]:
@@ -100,10 +109,9 @@ class IncrementalLoad:
         return sorted(r[0] for r in ids.distinct().collect())
 
     def _commit(self, batch: int, run: str) -> None:
-        entry = self.spark.range(0, 1, 1, 1).select(
-            F.lit(batch).cast("bigint").alias("batch_id"), F.lit(run).alias("run"),
-            F.current_timestamp().alias("committed_at"))
-        entry.write.mode("append").parquet(self.progress_path)
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        append_record(self.spark, {"batch_id": batch, "run": run, "committed_at": now},
+                      self.progress_path, f"{batch:010d}")
 
     # stored rows -------------------------------------------------------------
     def _store(self, rows: DataFrame, name: str, run: str) -> None:
@@ -112,7 +120,7 @@ class IncrementalLoad:
     def _stored(self, name: str, run: str | None = None) -> DataFrame:
         """Committed rows of a stored table, and those that ``run`` has prepared."""
         rows = self.spark.read.parquet(f"{self.root}/{name}")
-        log = read_table(self.spark, self.progress_path)
+        log = self.progress()
         if log is None:
             return rows.filter(F.col("run") == F.lit(run))
         committed = rows.join(log.select("run", "batch_id"), ["run", "batch_id"], "left_semi").select(*rows.columns)

@@ -10,6 +10,7 @@ version current.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,25 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def append_record(spark: SparkSession, record: dict, folder: str, name: str) -> None:
+    """Add one small JSON record to a log folder on the cluster's file system.
+
+    Meant for logs with many single-row entries, where a Spark job per row would
+    cost more than the work it records. The record is written under a name that
+    readers skip and then renamed, so it appears whole or not at all.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    hidden, final = path(folder, f"_{name}"), path(folder, f"{name}.json")
+    fs = hidden.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(hidden, True)
+    try:
+        out.write(bytearray(json.dumps(record).encode()))
+    finally:
+        out.close()
+    if not fs.rename(hidden, final):
+        raise OSError(f"could not record {name} in {folder}")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     """Replace only the partitions present in ``df``; the others stay byte-for-byte as they were."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

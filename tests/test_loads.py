@@ -68,7 +68,7 @@ def test_incremental_load_resumes_and_equals_rebuild(spark, data_root, scratch_d
     assert min(resumed.pending_batches()) > committed
     resumed.run()
     assert resumed.pending_batches() == []
-    log = spark.read.parquet(resumed.progress_path)
+    log = resumed.progress()
     batches = feeds["pedidos"].select("batch_id").distinct()
     assert log.count() == log.select("batch_id").distinct().count()
     assert batches.join(log, "batch_id", "left_anti").count() == 0
