@@ -3,7 +3,8 @@
 The natural-key fact is stored partitioned by ``mes_pedido`` ('yyyy-MM' of the
 order date). A backfill recomputes the fact of the orders dated inside a month
 range and swaps exactly those month partitions in; other months are never
-rewritten, and a rerun is idempotent.
+rewritten, and a rerun is idempotent. Lines and deliveries are cut down to the
+chosen orders before any window or dimension join.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrela.operators.facts import NATURAL_FACT_COLUMNS
+from estrela.operators import facts
 from estrela.plans.warehouse import Warehouse
 from estrela.sources.tables import overwrite_table, replace_partition_values
 
@@ -42,12 +43,18 @@ def store_fact(fact_natural: DataFrame, path: str) -> None:
 
 
 def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*NATURAL_FACT_COLUMNS)
+    return spark.read.parquet(path).select(*facts.NATURAL_FACT_COLUMNS)
 
 
 def backfill_months(wh: Warehouse, path: str, first_month: str, last_month: str) -> list[str]:
     """Recompute the fact for order months ``first_month``..``last_month`` and swap them in."""
     months = months_between_inclusive(first_month, last_month)
-    rebuilt = with_month(wh.fact_natural).filter(F.col(MONTH).isin(months))
+    orders = wh.orders.filter(order_month().isin(months))
+    chosen = orders.select("id_pedido")
+    base = facts.order_line_base(wh.items.join(chosen, "id_pedido", "left_semi"), orders,
+                                 wh.deliveries.join(chosen, "id_pedido", "left_semi"))
+    rows = facts.fact_rows(base, wh.dim_customer, wh.dim_product, wh.dim_seller, wh.dim_store,
+                           wh.dim_carrier, wh.dim_date, wh.load_ts)
+    rebuilt = with_month(facts.natural_fact(rows))
     replace_partition_values(rebuilt, path, MONTH, months)
     return months
