@@ -276,9 +276,10 @@ def exact_duplicate_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Rejected feed rows with the first validation rule they break."""
-    from estrela.operators import quality
-    return quality.feed_quarantine(read_feeds(spark, feed_dir))
+    """Rejected feed rows with the first validation rule they break, as written to a quarantine table per feed."""
+    from estrela.plans.validated import quarantine_feeds
+    from estrela.session import job_dir
+    return quarantine_feeds(read_feeds(spark, feed_dir), job_dir(spark, "quarantine"))[1]
 
 
 def late_arrivals(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -393,6 +394,13 @@ def warehouse_full_rebuild(spark: SparkSession, feed_dir: str) -> DataFrame:
     return rebuild_counts(spark, warehouse(spark, feed_dir), job_dir(spark, "warehouse"))
 
 
+def validated_warehouse_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the nine warehouse tables from valid rows only; returns published and set-aside rows per table."""
+    from estrela.plans.validated import load_validated
+    from estrela.session import job_dir
+    return load_validated(spark, warehouse(spark, feed_dir), job_dir(spark, "validated-warehouse"))
+
+
 # analytics -------------------------------------------------------------------
 
 def _lead(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -293,10 +293,6 @@ def accepted_rows(feed: str, df: DataFrame) -> DataFrame:
     return with_rejection(feed, df).filter(F.col("_rule").isNull()).drop("_rule")
 
 
-def feed_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
-    return _union([quarantined_rows(f, feeds[f]) for f in QUARANTINE_FEEDS])
-
-
 # arrivals and reconciliations --------------------------------------------------
 
 def late_arrivals(feeds: dict[str, DataFrame]) -> DataFrame:

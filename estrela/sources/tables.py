@@ -117,10 +117,16 @@ class TableSet:
 
     def stage(self, tables: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
         """Write the tables as the next version without making it current; returns it as stored."""
-        version = (self.current_version() or 0) + 1
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self._path(name, version))
-        return version, {name: self.spark.read.parquet(self._path(name, version)) for name in tables}
+        version = self.next_version()
+        return version, {name: self.stage_table(name, df, version) for name, df in tables.items()}
+
+    def next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
+    def stage_table(self, name: str, df: DataFrame, version: int) -> DataFrame:
+        """Write one table of a version that is not yet current; returns it as stored."""
+        df.write.mode("overwrite").parquet(self._path(name, version))
+        return self.spark.read.parquet(self._path(name, version))
 
     def commit(self, version: int) -> None:
         released = self.spark.createDataFrame(
