@@ -22,6 +22,8 @@ from estrela.llm.tables import connected_components, saved
 SIMILAR = 0.9
 RADII = (1.0, 0.5, 0.25, 0.125)
 BLOCK = 2500
+# A node with this many rows or fewer is compared without going further down.
+LEAF_ROWS = 8
 MOST_PIVOTS = 1024
 
 # Bounds are widened by this much, so that rounding never drops a pair.
@@ -79,43 +81,49 @@ def cover_tree(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def dual_links(a: np.ndarray, top_a: np.ndarray, b: np.ndarray, top_b: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links between the rows of two trees: per row of a its number, and edges (i, j) that keep what links connect.
+    """Links between the rows of two trees: per row of a its number, and the links themselves as edges (i, j).
 
-    With `same`, both are one tree and a row doesn't link to itself.
+    Each node of a goes down with all nodes of b that may still hold links
+    with its rows. With `same`, both are one tree and a row doesn't link to
+    itself.
     """
     reach = float(np.sqrt(2.0 - 2.0 * SIMILAR))
     counts, left, right = np.zeros(len(a), dtype=np.int64), [], []
-    stack = [(0, len(a), 0, len(b), 0)]
+    levels = [(_nodes(a, top_a, level), _nodes(b, top_b, level)) for level in range(len(RADII))]
+    stack = [(0, 0, len(a), np.arange(len(levels[0][1][0])))]
     while stack:
-        a0, a1, b0, b1, level = stack.pop()
-        if level == len(RADII) or (a1 - a0) * (b1 - b0) <= 4096:
-            linked = a[a0:a1] @ b[b0:b1].T >= SIMILAR
-            if same:
-                linked[np.arange(a0, a1)[:, None] == np.arange(b0, b1)[None, :]] = False
-            counts[a0:a1] += linked.sum(axis=1)
-            i, j = np.nonzero(linked)
-            left.append(i + a0)
-            right.append(j + b0)
-            continue
-        nodes_a, ends_a, radius_a = _nodes(a, top_a, a0, a1, level)
-        nodes_b, ends_b, radius_b = _nodes(b, top_b, b0, b1, level)
+        level, first, end, nodes_b = stack.pop()
+        (starts_a, node_a, radius_a), (starts_b, node_b, radius_b) = levels[level]
+        nodes_a = np.arange(node_a[first], node_a[end - 1] + 1)
+        ends_a = np.append(starts_a[1:], len(a))
         for at in range(0, len(nodes_a), 500):
-            near = _distance(a[nodes_a[at:at + 500]], b[nodes_b]) <= radius_a[at:at + 500, None] + radius_b + reach + SLACK
-            for i, j in zip(*np.nonzero(near)):
-                stack.append((nodes_a[at + i], ends_a[at + i], nodes_b[j], ends_b[j], level + 1))
+            part = nodes_a[at:at + 500]
+            bound = radius_a[part][:, None] + radius_b[nodes_b] + reach + SLACK
+            near = _distance(a[starts_a[part]], b[starts_b[nodes_b]]) <= bound
+            for i, kept in zip(part, near):
+                first, end = starts_a[i], ends_a[i]
+                held = np.zeros(len(starts_b), dtype=bool)
+                held[nodes_b[kept]] = True
+                if end - first > LEAF_ROWS and level + 1 < len(RADII):
+                    stack.append((level + 1, first, end, np.flatnonzero(held[node_b[levels[level + 1][1][0]]])))
+                    continue
+                rows = np.flatnonzero(held[node_b])
+                linked = a[first:end] @ b[rows].T >= SIMILAR
+                if same:
+                    linked[np.arange(first, end)[:, None] == rows] = False
+                counts[first:end] += linked.sum(axis=1)
+                x, y = np.nonzero(linked)
+                left.append(x + first)
+                right.append(rows[y])
     return counts, np.concatenate(left or [np.empty(0, int)]), np.concatenate(right or [np.empty(0, int)])
 
 
-def _nodes(units: np.ndarray, top: np.ndarray, first: int, end: int, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and covering radius of the nodes of a level within a range of rows."""
-    starts = np.flatnonzero(top[first:end] <= level) + first
-    if not len(starts) or starts[0] != first:
-        starts = np.append(first, starts)
-    ends = np.append(starts[1:], end)
-    centre = np.repeat(starts, ends - starts)
-    offset = units[first:end] - units[centre]
-    radius = np.maximum.reduceat(np.sqrt((offset * offset).sum(axis=1)), starts - first)
-    return starts, ends, radius
+def _nodes(units: np.ndarray, top: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of a level: first row of each, node of each row, and covering radius of each."""
+    starts = np.flatnonzero(top <= level)
+    node = np.searchsorted(starts, np.arange(len(units)), side="right") - 1
+    offset = units - units[starts[node]]
+    return starts, node, np.maximum.reduceat(np.sqrt((offset * offset).sum(axis=1)), starts)
 
 
 def _smallest_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
