@@ -62,6 +62,7 @@ def cover_tree(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     order: list[int] = []
     top = np.full(len(units), len(RADII))
+    top[:1] = 0
 
     def split(members: np.ndarray, level: int) -> None:
         if level == len(RADII) or len(members) == 1:
