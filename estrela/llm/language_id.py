@@ -61,10 +61,12 @@ class LanguageModel:
         odds = np.exp(scores - scores.max())
         return odds / odds.sum()
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its calibrated probability; undetermined without a letter."""
-        if not text or not self.languages or not _LETTER.search(text):
+    def predict(self, text: str | None) -> tuple[str | None, float]:
+        """The likeliest language and its calibrated probability; undetermined without a letter, None if no language was learned."""
+        if not text or not _LETTER.search(text):
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         chances = self.probabilities(*self.vector(ngram_counts(text)))
         return self.languages[int(chances.argmax())], float(chances.max())
 
@@ -156,7 +158,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
     """The rows of docs (doc_id, text and any more) with lang_pred and score of every whole text.
 
     lang_pred is a language of the training labels, or `und` with score 0 if
-    the text is null or has no letters. A model is trained on docs if none is
+    the text is null or has no letters. Without any label to learn from, it is
+    null with score 0 for texts with letters. A model is trained on docs if none is
     given; predictions see nothing but the text. Columns already named
     lang_pred or score are replaced.
     """
@@ -169,7 +172,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([p for p, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                                              [*batch.schema.names, "lang_pred", "score"])
 
-    schema = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = plain.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(0.0)}).schema
     return plain.mapInArrow(predicted, schema)
 
 
@@ -177,5 +180,6 @@ def recognised(docs: DataFrame) -> DataFrame:
     """The documents with a language, columns unchanged: texts that are null or have no letters go.
 
     Short texts score low without being wrong, so the score rejects nothing.
+    Texts with letters also stay if there were no labels to learn a language from.
     """
-    return identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    return identify_languages(docs).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED)).select(*docs.columns)

@@ -12,7 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from estrela.llm.embedding_links import SIMILAR, cover_tree, dual_links
-from estrela.llm.language_id import identify_languages, held_out
+from estrela.llm.language_id import identify_languages, held_out, recognised
 from estrela.llm.licenses import PHRASES, scan_licenses
 from estrela.llm.mixing import apportion, mix_sources, targets, word_count
 from estrela.llm.near_duplicates import near_duplicates
@@ -174,6 +174,14 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert found.score.between(0, 1).all()
 
 
+def test_texts_with_letters_stay_without_labels(spark, keyed_docs, odd_rows):
+    unlabelled = keyed_docs.withColumn("lang", F.lit(None).cast("string"))
+    lettered = {r[0] for r in odd_rows[:-2] if re.search(r"[^\W\d_]", r[1] or "")}
+    assert {r.doc_id for r in recognised(unlabelled).collect()} == lettered
+    assert {r.doc_id: r.lang_pred for r in identify_languages(unlabelled).collect()} == {
+        r[0]: None if r[0] in lettered else "und" for r in odd_rows[:-2]}
+
+
 def test_license_phrases_equal_a_word_search(spark, keyed_docs, odd_rows):
     found = {r.doc_id: r for r in scan_licenses(keyed_docs).collect()}
     for i, text, *_ in odd_rows[:-2]:
