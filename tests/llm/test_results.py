@@ -5,6 +5,7 @@ import io
 import random
 import re
 import zlib
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -197,3 +198,24 @@ def test_reworded_license_passage_is_found(spark):
             "and associated documentation files, to deal in the software without any restriction.")
     row = scan_licenses(spark.createDataFrame([(1, text), (2, "free of charge to any reader")], "doc_id long, text string")).orderBy("doc_id").collect()
     assert (row[0].labels, row[0].base_labels, row[1].labels) == ("mit", "", "") and row[0].score >= 0.6
+
+
+def test_license_variants_and_bodies_are_told_apart(spark):
+    cases = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+        "Text is available under the Creative Commons Attribution-ShareAlike License.": "cc-by-sa",
+        "licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 license": "cc-by-nc-nd",
+        "Under a Creative Commons Attribution license; pictures: Creative Commons Attribution-Share Alike.": "cc-by,cc-by-sa",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free "
+        "Software Foundation.": "lgpl",
+        'The software is provided "as is", without warranty of any kind, express or implied, including but not limited to the warranties of '
+        "merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or copyright holders be liable "
+        "for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection "
+        "with the software or the use or other dealings in the software.": "mit",
+    }
+    for file in resources.files("estrela.llm").joinpath("license_texts").iterdir():
+        cases[file.read_text(encoding="utf-8")] = file.name.removesuffix(".txt")
+    found = scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(cases.values())
