@@ -109,6 +109,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
+def sampled(sizes: dict[str, int]) -> Column:
+    """Whether a document is one of about SAMPLE_PER_LANGUAGE of its language, by its id's hash; sizes counts each language's documents."""
+    share = F.lit(0.0)
+    for language, n in sizes.items():
+        share = F.when(F.col("lang") == language, SAMPLE_PER_LANGUAGE / n).otherwise(share)
+    return F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= share
+
+
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """A model of the labelled documents that are not held out.
 
@@ -135,10 +143,6 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     if not languages:
         return model
 
-    share = F.lit(0)
-    for language, n in sizes.items():
-        share = F.when(F.col("lang") == language, min(1_000_000, 1_000_000 * SAMPLE_PER_LANGUAGE // n)).otherwise(share)
-
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = [model.vector(ngram_counts(text)) for text in batch["text"].to_pylist()]
@@ -146,7 +150,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
                 [batch["doc_id"], batch["lang"], pa.array([at.astype("<u2").tobytes() for at, _ in vectors], pa.binary()),
                  pa.array([values.astype("<f4").tobytes() for _, values in vectors], pa.binary())], ["doc_id", "lang", "at", "vals"])
 
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("doc_id", "lang", "text")
+    drawn = labelled.where(sampled(sizes)).select("doc_id", "lang", "text")
     rows = drawn.mapInArrow(features, "doc_id bigint, lang string, at binary, vals binary").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["lang"]))
     samples = [(np.frombuffer(r["at"], "<u2").astype(np.int64), np.frombuffer(r["vals"], "<f4").astype(np.float64), languages.index(r["lang"]))

@@ -13,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from estrela.llm.embedding_links import SIMILAR, cover_tree, dual_links
-from estrela.llm.language_id import identify_languages, held_out, recognised
+from estrela.llm.language_id import identify_languages, held_out, recognised, sampled
 from estrela.llm.licenses import PHRASES, scan_licenses
 from estrela.llm.mixing import apportion, mix_sources, targets, word_count
 from estrela.llm.near_duplicates import near_duplicates
@@ -175,6 +175,12 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert found.score.between(0, 1).all()
 
 
+def test_every_language_is_sampled_however_large(spark):
+    docs = spark.range(5_000_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 500, "small").otherwise("large").alias("lang"))
+    found = {r.lang: r["count"] for r in docs.where(sampled({"small": 500, "large": 10**9})).groupBy("lang").count().collect()}
+    assert found["small"] == 500 and 1 <= found["large"] <= 12
+
+
 def test_texts_with_letters_stay_without_labels(spark, keyed_docs, odd_rows):
     unlabelled = keyed_docs.withColumn("lang", F.lit(None).cast("string"))
     lettered = {r[0] for r in odd_rows[:-2] if re.search(r"[^\W\d_]", r[1] or "")}
