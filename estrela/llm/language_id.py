@@ -25,6 +25,10 @@ FEATURES = 1 << FEATURE_BITS
 # Labelled texts per language that the weights are fitted on, at most.
 SAMPLE_PER_LANGUAGE = 800
 
+# Texts of this many characters are long enough to judge; their score is near chance up to this part of the way from chance to 1.
+LONG_ENOUGH = 200
+NEAR_CHANCE = 0.25
+
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -70,6 +74,22 @@ class LanguageModel:
         chances = self.probabilities(*self.vector(ngram_counts(text)))
         return self.languages[int(chances.argmax())], float(chances.max())
 
+    def recognises(self, text: str | None) -> bool:
+        """Whether a text has letters and, if it is long enough to judge, reads like a learned language.
+
+        A text that mixes languages can score near chance as a whole, so half
+        of its passages must do so as well before it is turned down. Fewer
+        than two languages leave nothing to compare.
+        """
+        if not text or not _LETTER.search(text):
+            return False
+        if len(text) < LONG_ENOUGH or len(self.languages) < 2:
+            return True
+        chance = 1 / len(self.languages)
+        least = chance + NEAR_CHANCE * (1 - chance)
+        return self.predict(text)[1] >= least or float(np.median(
+            [self.predict(text[at:at + LONG_ENOUGH])[1] for at in range(0, len(text), LONG_ENOUGH)])) >= least
+
 
 def fit(samples: list[tuple[np.ndarray, np.ndarray, int]], model: LanguageModel, rounds: int = 4, alpha: float = 1.0, beta: float = 1.0,
         l1: float = 0.02, l2: float = 0.02, seed: int = 8) -> LanguageModel:
@@ -181,9 +201,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
 
 
 def recognised(docs: DataFrame) -> DataFrame:
-    """The documents with a language, columns unchanged: texts that are null or have no letters go.
+    """The documents in a recognisable language, columns unchanged.
 
-    Short texts score low without being wrong, so the score rejects nothing.
-    Texts with letters also stay if there were no labels to learn a language from.
+    Texts that are null or have no letters go, and so do long ones that score
+    near chance, such as encoded data. Short texts score low without being
+    wrong and stay. Without labels to learn from, all texts with letters stay.
     """
-    return identify_languages(docs).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED)).select(*docs.columns)
+    model = train_language_model(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text"))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.recognises(text) for text in batch["text"].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)

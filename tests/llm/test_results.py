@@ -1,5 +1,6 @@
 """Results against plain-Python statements, exact round trips and held-out texts."""
 
+import base64
 import hashlib
 import io
 import random
@@ -189,6 +190,21 @@ def test_texts_with_letters_stay_without_labels(spark, keyed_docs, odd_rows):
         r[0]: None if r[0] in lettered else "und" for r in odd_rows[:-2]}
 
 
+def test_long_texts_in_no_language_go_and_clean_ones_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    clean = {r.doc_id: r.text for r in docs.collect()}
+    some = [t for t in clean.values() if len(t) > 2000][:40]
+    random.seed(4)
+    # Made up for the test: encoded bytes, short clean texts and texts of many languages by turns.
+    encoded = [base64.b64encode(random.randbytes(3000)).decode() for _ in range(40)]
+    short = [t[:30] for t in some]
+    mixed = ["\n".join(t[:400] for t in random.sample(some, 12)) for _ in range(20)]
+    made = [(-1 - i, t, None) for i, t in enumerate(encoded + short + mixed)]
+    left = {r.doc_id for r in recognised(docs.union(spark.createDataFrame(made, docs.schema))).collect()}
+    assert left >= {i for i, t in clean.items() if re.search(r"[^\W\d_]", t)} | {-1 - i for i in range(40, 100)}
+    assert len(left & {-1 - i for i in range(40)}) <= 20
+
+
 def test_license_phrases_equal_a_word_search(spark, keyed_docs, odd_rows):
     found = {r.doc_id: r for r in scan_licenses(keyed_docs).collect()}
     for i, text, *_ in odd_rows[:-2]:
