@@ -22,6 +22,7 @@ from estrela.llm.sharding import shard_documents
 from estrela.llm.tables import saved
 from estrela.llm.token_counts import token_counts
 from estrela.llm.token_files import token_file_round_trip
+from estrela.llm.whitening import whiten
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +83,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(_documents(spark, folder))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings' values in their four widest components, scaled to a variance of one."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
