@@ -526,3 +526,29 @@ def presentation_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
     """References of the presentation fact that no dimension row answers."""
     from estrela.plans.presentation import orphan_report
     return orphan_report(presentation(spark, feed_dir))
+
+
+def history_warehouse_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store the versions of customers, products and sellers; return the sales as their order dates saw them."""
+    from estrela.plans.history import load_history
+    from estrela.session import job_dir
+    return load_history(spark, report_warehouse(spark, feed_dir), job_dir(spark, "history"))
+
+
+def duplicate_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers who are probably registered under several ids, with their common id."""
+    from estrela.operators import identity
+    return identity.duplicate_customers(report_warehouse(spark, feed_dir).customers_typed)
+
+
+def sales_restatements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each order month's net sales as known at every month-end closing."""
+    from estrela.operators import restatements
+    return restatements.sales_restatements(read_feeds(spark, feed_dir))
+
+
+def sales_line_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Raw order lines by load and outcome: loaded, incomplete or lost, and why."""
+    from estrela.plans.reconciliation import reconcile_lines
+    from estrela.session import job_dir
+    return reconcile_lines(report_warehouse(spark, feed_dir), job_dir(spark, "line-outcomes"))

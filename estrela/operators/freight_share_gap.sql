@@ -21,7 +21,7 @@ prod AS (SELECT DISTINCT k AS id FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, CAS
 days AS (SELECT DISTINCT d FROM (SELECT CASE WHEN regexp_full_match(trim(data_pedido, ' '), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(TRY_STRPTIME(trim(data_pedido, ' '), '%d/%m/%Y') AS DATE) END AS d FROM pedidos UNION ALL SELECT CASE WHEN regexp_full_match(trim(data_entrega, ' '), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(TRY_STRPTIME(trim(data_entrega, ' '), '%d/%m/%Y') AS DATE) END FROM entregas) WHERE d IS NOT NULL),
 infact AS (SELECT * FROM alloc WHERE id_cliente IN (SELECT id FROM cli) AND id_produto IN (SELECT id FROM prod)
            AND data_pedido IN (SELECT d FROM days)),
-fr AS (SELECT id_pedido, id_entrega, CAST(sum(custo_frete) AS DECIMAL(18,2)) AS custo_frete FROM dels
+fr AS (SELECT id_pedido, id_entrega, CAST(sum(custo_frete) AS DECIMAL(28,2)) AS custo_frete FROM dels
        WHERE custo_frete IS NOT NULL AND id_pedido IN (SELECT id_pedido FROM base) GROUP BY 1, 2),
 al AS (SELECT id_pedido, id_entrega, CAST(sum(valor_frete) AS DECIMAL(28,2)) AS allocated FROM alloc GROUP BY 1, 2),
 fa AS (SELECT id_pedido, id_entrega, CAST(sum(valor_frete) AS DECIMAL(28,2)) AS in_fact FROM infact GROUP BY 1, 2)

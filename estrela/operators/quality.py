@@ -330,7 +330,7 @@ def freight_share_gap(deliveries: DataFrame, base: DataFrame, allocation: DataFr
     freight = (
         deliveries.filter(F.col("custo_frete").isNotNull())
         .join(orders_with_lines, "id_pedido", "left_semi")
-        .groupBy(*key).agg(F.sum("custo_frete").cast("decimal(18,2)").alias("custo_frete"))
+        .groupBy(*key).agg(F.sum("custo_frete").cast("decimal(28,2)").alias("custo_frete"))
     )
     allocated = allocation.groupBy(*key).agg(F.sum("valor_frete").cast("decimal(28,2)").alias("allocated"))
     in_fact = fact_wide.groupBy(F.col("numero_pedido").alias("id_pedido"), "id_entrega").agg(

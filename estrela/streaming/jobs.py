@@ -115,7 +115,10 @@ def daily_sales(spark: SparkSession, pedidos_dir: str, itens_dir: str, state_dir
 
 def undelivered_orders(spark: SparkSession, pedidos_dir: str, entregas_dir: str, state_dir: str,
                        max_days: int = 20) -> DataFrame:
-    """Current orders with no delivery dated 0..max_days days after the order date."""
+    """Current orders with no delivery dated up to max_days days after the order date.
+
+    A delivery dated before the order counts: the order has been delivered.
+    """
     maintain_order_versions(spark, pedidos_dir, state_dir)
     maintain_order_deliveries(spark, entregas_dir, state_dir)
     orders = typed_orders(current_orders(spark, state_dir)).filter(F.col("data_pedido").isNotNull())
@@ -125,7 +128,7 @@ def undelivered_orders(spark: SparkSession, pedidos_dir: str, entregas_dir: str,
         F.collect_list("data_entrega").alias("_dates"))
     joined = orders.select("id_pedido", "data_pedido").join(per_order, "id_pedido", "left")
     in_time = F.exists(F.coalesce(F.col("_dates"), F.array().cast("array<date>")),
-                       lambda d: F.datediff(d, F.col("data_pedido")).between(0, max_days))
+                       lambda d: F.datediff(d, F.col("data_pedido")) <= max_days)
     return joined.filter(~in_time).select(
         "id_pedido", "data_pedido", "first_delivery",
         F.coalesce(F.col("n_deliveries"), F.lit(0)).cast("bigint").alias("n_deliveries"))

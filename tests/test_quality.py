@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from estrela.operators import quality
+from estrela.operators import facts, quality
+from estrela.plans.warehouse import Warehouse
 from tests.feeds import feed, worked_example
 
 
@@ -63,3 +64,12 @@ def test_seller_store_history_lists_each_stay(spark):
     rows = [("07", "ana", "5", 1), ("7", "ana", "5", 30), ("7", "ana", "9", 40), ("7", "ana", "5", 90), ("7", "ana", "5", 90), ("x", "b", "1", 1)]
     found = seller_store_history(feed(spark, "vendedores", rows)).collect()
     assert sorted(tuple(r) for r in found) == [(7, 5, 1, 30, False), (7, 5, 90, 90, True), (7, 9, 40, 40, False)]
+
+
+def test_freight_of_repeated_deliveries_keeps_all_digits(spark):
+    feeds = worked_example(spark)
+    most = "9999999999999999,99"
+    feeds["entregas"] = feed(spark, "entregas", [("9", "3", "11/03/2024", "rapido", most), ("9", "3", "11/03/2024", "rapido", most)])
+    wh = Warehouse(spark, feeds, dense_keys=False)
+    row = quality.freight_share_gap(wh.deliveries, wh.order_line_base, facts.freight_allocation(wh.order_line_base), wh.fact_wide).first()
+    assert str(row["custo_frete"]) == "19999999999999999.98"

@@ -87,3 +87,15 @@ def test_resent_earlier_content_is_current_again(spark, scratch_dir):
             state = streaming.order_state(spark, f"{scratch_dir}/{name}/landing", f"{scratch_dir}/{name}/state")
         found = state.first()
         assert (found["id_vendedor"], found["batch_id"], found["versions"]) == (1, 3, 2)
+
+
+def test_orders_delivered_before_their_date_raise_no_alert(spark, scratch_dir):
+    orders = feed(spark, "pedidos", [(str(i), "1", "1", "10/03/2024", "5") for i in range(1, 6)])
+    deliveries = feed(spark, "entregas", [
+        ("1", "1", "01/03/2024", "101 x", "1"), ("2", "2", "30/03/2024", "101 x", "1"), ("3", "3", "31/03/2024", "101 x", "1"),
+        ("4", "4", None, "101 x", "1")])
+    orders.write.parquet(f"{scratch_dir}/pedidos")
+    deliveries.write.parquet(f"{scratch_dir}/entregas")
+    found = streaming.undelivered_orders(spark, f"{scratch_dir}/pedidos", f"{scratch_dir}/entregas", f"{scratch_dir}/state")
+    assert {r["id_pedido"]: (r["first_delivery"], r["n_deliveries"]) for r in found.collect()} == {
+        3: (dt.date(2024, 3, 31), 1), 4: (None, 1), 5: (None, 0)}
