@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.llm.tables import connected_components, saved
+from estrela.llm.tables import saved
+from estrela.operators.graph import connected_components
 
 SIMILAR = 0.9
 RADII = (1.0, 0.5, 0.25, 0.125)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.shingles import scrambled
+from estrela.llm.tables import small
 
 FEATURE_BITS = 14
 FEATURES = 1 << FEATURE_BITS
@@ -147,7 +148,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present, texts = np.zeros(FEATURES, dtype=np.int64), 0
-        for batch in batches:
+        for batch in small(batches):
             for text in batch["text"].to_pylist():
                 present += ngram_counts(text) > 0
                 texts += 1
@@ -164,7 +165,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         return model
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             vectors = [model.vector(ngram_counts(text)) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["lang"], pa.array([at.astype("<u2").tobytes() for at, _ in vectors], pa.binary()),
@@ -191,7 +192,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
     plain = docs.drop("lang_pred", "score")
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [model.predict(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([p for p, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                                              [*batch.schema.names, "lang_pred", "score"])
@@ -210,7 +211,7 @@ def recognised(docs: DataFrame) -> DataFrame:
     model = train_language_model(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield batch.filter(pa.array([model.recognises(text) for text in batch["text"].to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from sys import getsizeof
 
-# Entries kept at most, in two halves; longer keys are rare and not kept.
-ENTRIES = 600_000
+# Memory for keys and values, in two halves; a longer key is rare and not kept.
+ROOM_BYTES = 64 << 20
 LONGEST_KEY = 64
 
+# A dictionary's own share of an entry, with the spare room it keeps.
+ENTRY_BYTES = 100
+
 
 class Memo(dict):
     """memo[word] is compute(word), kept while the word stays in use.
@@ -18,15 +22,16 @@ class Memo(dict):
 
     def __init__(self, compute: Callable[[str], object]):
         super().__init__()
-        self.compute, self.older = compute, {}
+        self.compute, self.older, self.used = compute, {}, 0
 
     def __missing__(self, word: str) -> object:
         value = self.older.get(word)
         if value is None:
             value = self.compute(word)
         if len(word) <= LONGEST_KEY:
-            if len(self) >= ENTRIES // 2:
-                self.older = dict(self)
+            if self.used >= ROOM_BYTES // 2:
+                self.older, self.used = dict(self), 0
                 self.clear()
             self[word] = value
+            self.used += getsizeof(word) + getsizeof(value) + ENTRY_BYTES
         return value

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.shingles import jaccard_at_least, scrambled, shingle_sets
-from estrela.llm.tables import connected_components, saved
+from estrela.llm.tables import saved, small
+from estrela.operators.graph import connected_components
 
 SIMILAR_PERCENT = 75
 SYMBOLS = 64
@@ -56,7 +57,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         counts, sums, mixes, signatures = [], [], [], []
         for found in shingle_sets(batch["text"].to_pylist()):
             counts.append(len(found))
@@ -147,7 +148,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         right = shingle_sets(batch["text_b"].to_pylist())
         keep = [jaccard_at_least(x, y, SIMILAR_PERCENT) for x, y in zip(shingle_sets(batch["text_a"].to_pylist()), right)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

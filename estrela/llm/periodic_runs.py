@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estrela.llm.tables import small
+
 SHORTEST_RUN = 12
 
 # In a run of the shortest length or more, each word lies in a repeat of at least this many words.
@@ -177,16 +179,14 @@ def find_periodic_runs(docs: DataFrame) -> DataFrame:
     gives none. Other columns are ignored.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                runs, collapsed = [], []
-                for text in part["text"].to_pylist():
-                    words = _WORDS.findall(text or "")
-                    runs.append(periodic_runs(words))
-                    collapsed.append(without_repeats(words, runs[-1]))
-                listed = pa.array([[dict(zip(("start", "length", "period"), run)) for run in of_text] for of_text in runs], pa.list_(_RUN))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], listed, pa.array(collapsed, pa.string())], ["doc_id", "runs", "collapsed"])
+        for part in small(batches):
+            runs, collapsed = [], []
+            for text in part["text"].to_pylist():
+                words = _WORDS.findall(text or "")
+                runs.append(periodic_runs(words))
+                collapsed.append(without_repeats(words, runs[-1]))
+            listed = pa.array([[dict(zip(("start", "length", "period"), run)) for run in of_text] for of_text in runs], pa.list_(_RUN))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], listed, pa.array(collapsed, pa.string())], ["doc_id", "runs", "collapsed"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         found, "doc_id bigint, runs array<struct<start:bigint,length:bigint,period:bigint>>, collapsed string")

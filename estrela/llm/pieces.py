@@ -6,6 +6,9 @@ piece of the shorter prefix, if the two, merged on their own, stay apart. The
 search therefore keeps one backpointer per character. It needs a window of
 the longest piece only: where the backpointers of all positions in the window
 meet in one boundary, the pieces before it are final and are given out.
+
+Merges follow the model's own scores: of all neighbours that make up a piece,
+those of the best piece merge first, the leftmost of equals.
 """
 
 from __future__ import annotations
@@ -20,9 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.memo import Memo
+from estrela.llm.tables import small
 from estrela.llm.token_counts import model, pre_tokens
 
 SPACE = "▁"
+NEVER = float("inf")
+
+# Pairs of pieces that are known to merge or not, before they are found out anew.
+MOST_PAIRS = 200_000
 
 
 class PieceCoder:
@@ -32,26 +40,59 @@ class PieceCoder:
         names = [loaded.id_to_piece(i) for i in range(loaded.get_piece_size())]
         special = [loaded.is_byte(i) or loaded.is_control(i) or loaded.is_unknown(i) for i in range(len(names))]
         self.ids = {p: i for i, p in enumerate(names) if not special[i]}
+        self.turn = {p: -loaded.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.bytes = [loaded.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.spelled = [bytes([self.bytes.index(i)]) if loaded.is_byte(i) else b"" if special[i] else
                         p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
-        # A character of no piece keeps the space that starts every text away from a pair.
-        self.wall = next(c for c in map(chr, range(1, 0x110000)) if not any(c in p for p in self.ids))
-        self.library, self.wall_ids = loaded, len(loaded.encode(self.wall))
-        self.apart = Memo(self._stay_apart)
+        self.built: dict[str, tuple[list[float], list[str], list[str]] | None] = {}
+        self.names, self.lengths = names, [1 if s else len(p) for p, s in zip(names, special)]
+        self.apart: dict[int, bool] = {}
         self.word_ids = Memo(lambda word: np.array(
             [i for settled in self.stream([word.replace(" ", SPACE)]) for i in settled], dtype="<i4").tobytes())
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the two pieces' characters gives just these pieces; the first may be missing."""
-        left, right = pair
-        if right not in self.ids:
-            return True
-        if left not in self.ids:
-            left = ""
-        expected = [self.ids[p] for p in (left, right) if p]
-        return self.library.encode(self.wall + left + right)[self.wall_ids:] == expected
+    def _merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
+        """How merging builds a piece from its characters; None if that ends in other pieces.
+
+        Gives the turn of each merge, closed by one that never comes, and the
+        first and the last part before each.
+        """
+        parts, turns, first, last = list(piece), [], [piece[0]], [piece[-1]]
+        while len(parts) > 1:
+            turn, at = min((self.turn.get(a + b, NEVER), at) for at, (a, b) in enumerate(zip(parts, parts[1:])))
+            if turn == NEVER:
+                return None
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            turns.append(turn)
+            first.append(parts[0])
+            last.append(parts[-1])
+        return [*turns, NEVER], first, last
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the characters of both pieces gives just these two; left is 0 if it doesn't matter.
+
+        Both are built merge by merge, whichever comes first, until a merge
+        across their border would come before the next one inside them.
+        """
+        for piece in (self.names[left], self.names[right]):
+            if piece not in self.built:
+                self.built[piece] = self._merges(piece)
+        second = self.built[self.names[right]]
+        if second is None or not left:
+            return second is not None
+        turns, _, ends = self.built[self.names[left]]
+        others, starts, _ = second
+        i = j = 0
+        while True:
+            across = self.turn.get(ends[i] + starts[j], NEVER)
+            if across < turns[i] and across <= others[j]:
+                return False
+            if turns[i] == others[j] == NEVER:
+                return True
+            if turns[i] <= others[j]:
+                i += 1
+            else:
+                j += 1
 
     def stream(self, parts: Iterable[str]) -> Iterator[list[int]]:
         """Ids of a text that arrives in parts, each list as soon as it is final; a space is U+2581.
@@ -59,42 +100,51 @@ class PieceCoder:
         Holds the characters since the last certain boundary, as a rule two or
         three times the longest piece.
         """
-        window, last = "", [""]  # last[i]: the last piece of the encoding of window[:i]
+        window, last = "", [0]  # last[i]: the last piece of the encoding of window[:i], 0 for a character of none
         for part in parts:
             for at in range(0, len(part), self.longest):
                 if len(window) >= 2 * self.longest:
                     meet = self._meeting(last)
-                    yield self._path(last, meet)
+                    yield self._path(window, last, meet)
                     window, last = window[meet:], last[meet:]
                 window += part[at:at + self.longest]
                 self._advance(window, last)
-        yield self._path(last, len(window))
+        yield self._path(window, last, len(window))
 
-    def _advance(self, window: str, last: list[str]) -> None:
-        ids, apart, longest = self.ids, self.apart, self.longest
+    def _advance(self, window: str, last: list[int]) -> None:
+        ids, apart, longest, pieces = self.ids, self.apart, self.longest, len(self.names)
         for end in range(len(last), len(window) + 1):
             for start in range(end - 1, max(end - longest, 0) - 1, -1):
-                piece = window[start:end]
-                if (piece in ids or start == end - 1) and apart[last[start], piece]:
+                piece = ids.get(window[start:end])
+                if piece is None:
+                    continue
+                pair = last[start] * pieces + piece
+                stay = apart.get(pair)
+                if stay is None:
+                    if len(apart) >= MOST_PAIRS:
+                        apart.clear()
+                    stay = apart[pair] = self._stay_apart(last[start], piece)
+                if stay:
                     last.append(piece)
                     break
+            else:
+                last.append(0)
 
-    def _meeting(self, last: list[str]) -> int:
+    def _meeting(self, last: list[int]) -> int:
         """The boundary that all paths from the last positions share; 0 if only the start."""
         ends = set(range(len(last) - self.longest, len(last)))
         while len(ends) > 1:
             furthest = max(ends)
             ends.remove(furthest)
-            ends.add(furthest - len(last[furthest]))
+            ends.add(furthest - self.lengths[last[furthest]])
         return ends.pop()
 
-    def _path(self, last: list[str], end: int) -> list[int]:
+    def _path(self, window: str, last: list[int], end: int) -> list[int]:
         found: list[int] = []
         while end > 0:
             piece = last[end]
-            known = self.ids.get(piece)
-            found += (known,) if known is not None else [self.bytes[b] for b in reversed(piece.encode())]
-            end -= len(piece)
+            found += (piece,) if piece else [self.bytes[b] for b in reversed(window[end - 1].encode())]
+            end -= self.lengths[piece]
         return found[::-1]
 
     def encode(self, text: str) -> np.ndarray:
@@ -125,16 +175,14 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = coder(data)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [text or "" for text in part["text"].to_pylist()]
-                found = [pieces.encode(text) for text in texts]
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.int32()))
-                same = [pieces.decode(f) == text for f, text in zip(found, texts)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(ends), pa.int64()), ids, pa.array(same)],
-                                                 ["doc_id", "n_tokens", "ids", "round_trip"])
+        for part in small(batches):
+            texts = [text or "" for text in part["text"].to_pylist()]
+            found = [pieces.encode(text) for text in texts]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.int32()))
+            same = [pieces.decode(f) == text for f, text in zip(found, texts)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(ends), pa.int64()), ids, pa.array(same)],
+                                             ["doc_id", "n_tokens", "ids", "round_trip"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         encoded, "doc_id bigint, n_tokens bigint, ids array<int>, round_trip boolean")

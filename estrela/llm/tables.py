@@ -1,7 +1,10 @@
-"""Helpers shared by the corpus operators: saved steps, components and running totals."""
+"""Helpers shared by the corpus operators: saved steps, small batches and running totals."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,33 +28,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of the edges (a, b); component is its smallest node.
-
-    Each round maps every node to the first of itself and its neighbours in a
-    pseudo-random order and contracts the edges, so long chains shrink by a
-    constant factor a round. Rounds are joins of the shrinking edges; nothing
-    is gathered on the driver.
-    """
-    def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(column).alias("h"), F.col(column).alias("id"))
-
-    edges = saved(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    labels = nodes.withColumn("label", F.col("node"))
-    while not edges.isEmpty():
-        both = edges.union(edges.select("b", "a"))
-        parents = both.groupBy(F.col("a").alias("id")).agg(F.min(ranked("b")).alias("first")).select(
-            "id", F.least(ranked("id"), "first")["id"].alias("parent"))
-        parents = saved(parents, "parents")
-        of_a = parents.select(F.col("id").alias("a"), F.col("parent").alias("pa"))
-        of_b = parents.select(F.col("id").alias("b"), F.col("parent").alias("pb"))
-        edges = saved(edges.join(of_a, "a").join(of_b, "b").where("pa <> pb").select(
-            F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(), "edges")
-        labels = saved(labels.join(parents.withColumnRenamed("id", "label"), "label", "left").select(
-            "node", F.coalesce("parent", "label").alias("label")), "labels")
-    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(smallest, "label").select("node", "component")
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, so that a worker holds few texts as Python strings at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 def running_total(df: DataFrame, by: list[str], value: Column, order: list[str], name: str,

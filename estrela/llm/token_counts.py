@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.memo import Memo
+from estrela.llm.tables import small
 
 TOKEN_LIMIT = 4096
 SPACE = "▁"
@@ -65,7 +66,7 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) ->
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = model(data).encode
         count = Memo(lambda word: 1 if word in whole else len(encode(word[1:])) or 1)
-        for batch in batches:
+        for batch in small(batches):
             tokens = [sum(map(count.__getitem__, pre_tokens(text or ""))) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(tokens, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])

@@ -23,8 +23,10 @@ import re
 import struct
 import uuid
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
@@ -36,11 +38,14 @@ from tokenizers import Tokenizer
 
 from estrela.llm.memo import Memo
 from estrela.llm.shingles import scrambled
-from estrela.llm.tables import in_order, saved
+from estrela.llm.tables import in_order, saved, small
 from estrela.session import job_dir
 
 MAGIC = b"TOKFILE1"
 END_ID = 2
+
+# A character that is a token of its own and may stand between words.
+MARK = "\x01"
 KEYS_PER_BUCKET = 4
 
 # A file ends after the document with which it reaches this many ids.
@@ -124,8 +129,8 @@ class TokenFile:
         self.source.seek(at)
         return np.frombuffer(self.source.read(n * np.dtype(kind).itemsize), dtype=kind)
 
-    def find(self, doc_id: int) -> np.ndarray | None:
-        """The ids of one document in a fixed number of reads; None if the file doesn't hold it."""
+    def number(self, doc_id: int) -> int | None:
+        """The number of a document in a fixed number of reads; None if the file doesn't hold it."""
         key = _hashes(np.array([doc_id]))
         bucket = int(key[0] >> np.uint64(32)) % self.buckets
         displacement = self._read(self._displacements + 4 * bucket, "<i4")
@@ -133,17 +138,21 @@ class TokenFile:
         if self._read(self._fingerprints + 4 * slot, "<u4")[0] != key[0] & np.uint64(0xFFFFFFFF):
             return None
         number = int(self._read(self._numbers + 4 * slot, "<u4")[0])
-        if self._read(self._doc_ids + 8 * number, "<i8")[0] != doc_id:
-            return None
+        return number if self._read(self._doc_ids + 8 * number, "<i8")[0] == doc_id else None
+
+    def document(self, number: int) -> tuple[int, np.ndarray]:
+        """The place of a document's first id in the file, and its ids."""
         start, end = self._read(self._starts + 8 * number, "<u8", 2).tolist()
-        return self._read(self._ids + self.width * start, f"<u{self.width}", end - start)
+        return start, self._read(self._ids + self.width * start, f"<u{self.width}", end - start)
+
+    def find(self, doc_id: int) -> np.ndarray | None:
+        """The ids of one document; None if the file doesn't hold it."""
+        number = self.number(doc_id)
+        return None if number is None else self.document(number)[1]
 
-    def __iter__(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """doc_id, first id's place and ids of each document in order."""
-        doc_ids, starts = self._read(self._doc_ids, "<i8", self.documents), self._read(self._starts, "<u8", self.documents + 1)
-        self.source.seek(self._ids)
-        for doc_id, start, end in zip(doc_ids.tolist(), starts.tolist(), starts[1:].tolist()):
-            yield doc_id, start, np.frombuffer(self.source.read(self.width * (end - start)), dtype=f"<u{self.width}")
+    def doc_ids(self) -> list[int]:
+        """The doc_id of every document, ascending."""
+        return self._read(self._doc_ids, "<i8", self.documents).tolist()
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -161,8 +170,44 @@ def _tokenizer(definition: str) -> Tokenizer:
     return loaded
 
 
+class WordEncoder:
+    """Encodes texts word by word and remembers words for as long as its worker lives.
+
+    New words of many texts are encoded together, with a mark between them,
+    which costs half of encoding each on its own.
+    """
+
+    def __init__(self, definition: str, width: int):
+        self.tokenizer, self.width = _tokenizer(definition), width
+        self.memo, self.fresh = Memo(self._one), {}
+        mark = self._ids(MARK)
+        self.mark = mark[0] if self._ids(f"a {MARK} b") == [*self._ids("a"), *mark, *self._ids("b")] and len(mark) == 1 else None
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _one(self, word: str) -> bytes:
+        found = self.fresh.get(word)
+        return np.array(self._ids(word), dtype=f"<u{self.width}").tobytes() if found is None else found
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        words = [_WORDS.findall(text or "") for text in texts]
+        if self.mark is not None:
+            new = [w for w in set(chain.from_iterable(words)) if w not in self.memo and w not in self.memo.older and MARK not in w]
+            ids = np.array(self._ids(f" {MARK} ".join(new)), dtype=f"<u{self.width}")
+            cuts = (np.flatnonzero(ids == self.mark) * self.width).tolist()
+            data = ids.tobytes()
+            self.fresh = {w: data[start:end] for w, start, end in zip(new, [0, *(c + self.width for c in cuts)], [*cuts, len(data)])}
+        return [b"".join(map(self.memo.__getitem__, of_text)) for of_text in words]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, width: int) -> WordEncoder:
+    return WordEncoder(definition, width)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame:
-    """Encodes every whole text and writes the files; one row per file: slice, part, file and n_ids.
+    """Encodes every whole text and writes the files; one row per file: slice, part, file, n_ids, first_id and last_id.
 
     The tokenizer must not join characters across white space, so that words
     are encoded one by one and remembered. Each document ends with END_ID. A
@@ -175,11 +220,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
     width = 2 if _tokenizer(definition).get_vocab_size() <= 1 << 16 else 4
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(definition).encode
-        memo = Memo(lambda word: np.array(encode(word, add_special_tokens=False).ids, dtype=f"<u{width}").tobytes())
-        end = np.array([END_ID], dtype=f"<u{width}").tobytes()
-        for batch in batches:
-            ids = [b"".join(map(memo.__getitem__, _WORDS.findall(text or ""))) + end for text in batch["text"].to_pylist()]
+        encoder, end = _encoder(definition, width), np.array([END_ID], dtype=f"<u{width}").tobytes()
+        for batch in small(batches):
+            ids = [found + end for found in encoder.encode(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +236,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
             with store.open_output_stream(unfinished) as out:
                 out.write(file_bytes(doc_ids, ids, width))
             store.move(unfinished, name)
-            return pa.RecordBatch.from_pylist([{"slice": current, "part": part, "file": name, "n_ids": size}],
-                                              schema=pa.schema([("slice", pa.int32()), ("part", pa.int32()), ("file", pa.string()), ("n_ids", pa.int64())]))
+            return pa.RecordBatch.from_pylist([dict(slice=current, part=part, file=name, n_ids=size, first_id=doc_ids[0], last_id=doc_ids[-1])], pa.schema(
+                [("slice", pa.int32()), ("part", pa.int32()), ("file", pa.string()), *((c, pa.int64()) for c in ("n_ids", "first_id", "last_id"))]))
 
         for batch in batches:
             for slice_, doc_id, data in zip(*(batch[c].to_pylist() for c in ("slice", "doc_id", "ids"))):
@@ -211,14 +254,30 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
     tokens = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         encoded, "doc_id bigint, ids binary")
     ordered = in_order(tokens, "doc_id", keys=docs.select(F.col("doc_id").cast("long").alias("doc_id")))
-    return saved(ordered.select("slice", "doc_id", "ids").mapInArrow(written, "slice int, part int, file string, n_ids bigint"), "token-files")
+    return saved(ordered.select("slice", "doc_id", "ids").mapInArrow(
+        written, "slice int, part int, file string, n_ids bigint, first_id bigint, last_id bigint"), "token-files")
+
+
+def find_document(files: DataFrame, folder: str, doc_id: int) -> np.ndarray | None:
+    """The ids of one document out of the files that write_token_files lists; None if there is none.
+
+    Files follow doc_id, so their first and last ones name the file to open.
+    """
+    store, _ = _store(folder)
+    for row in files.where(F.lit(doc_id).between(F.col("first_id"), F.col("last_id"))).orderBy("slice", "part").select("file").collect():
+        with store.open_input_file(row["file"]) as source:
+            found = TokenFile(source).find(doc_id)
+        if found is not None:
+            return found
+    return None
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32 of every document, from the files that write_token_files lists.
 
-    start counts the ids of all documents before. ids_crc32 is the checksum of
-    the document's ids as unsigned 32-bit numbers.
+    Documents are fetched by their doc_id through each file's index. start
+    counts the ids of all documents before. ids_crc32 is the checksum of the
+    document's ids as unsigned 32-bit numbers.
     """
     before = Window.orderBy("slice", "part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("offset", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
@@ -227,12 +286,19 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
         store, _ = _store(folder)
         for batch in batches:
             for name, offset in zip(batch["file"].to_pylist(), batch["offset"].to_pylist()):
+                rows, repeats = [], Counter()
                 with store.open_input_file(name) as source:
-                    rows = [(None if doc_id == -(1 << 63) else doc_id, offset + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
-                            for doc_id, start, ids in TokenFile(source)]
+                    file = TokenFile(source)
+                    for doc_id in file.doc_ids():
+                        # Documents that share a doc_id follow each other.
+                        start, ids = file.document(file.number(doc_id) + repeats[doc_id])
+                        repeats[doc_id] += 1
+                        rows.append((None if doc_id == -(1 << 63) else doc_id, offset + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return placed.select("file", "offset").repartition("file").mapInArrow(
+    # A stated number keeps Spark from merging the small list of files into one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.select("file", "offset").repartition(tasks, "file").mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

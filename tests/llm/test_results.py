@@ -22,7 +22,7 @@ from estrela.llm.phrase_fingerprints import fingerprint, likeness, phrase_finger
 from estrela.llm.pieces import SPACE, coder
 from estrela.llm.sharding import shard_documents
 from estrela.llm.token_counts import token_counts
-from estrela.llm.token_files import TokenFile, file_bytes, token_file_round_trip
+from estrela.llm.token_files import TokenFile, file_bytes, find_document, token_file_round_trip, write_token_files
 from pyspark.sql import functions as F
 
 
@@ -145,6 +145,16 @@ def test_token_files_hold_the_library_ids(spark, tokenizers, tricky_texts):
         start += len(ids)
 
 
+def test_a_document_is_found_among_many_files(spark, tokenizers, scratch_dir):
+    docs = spark.createDataFrame([(3 * i, f"text {i}") for i in range(500)], "doc_id long, text string")
+    files = write_token_files(docs, f"{tokenizers}/word_bpe_49k.json", scratch_dir)
+    assert files.count() > 3
+    library = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    for i in (0, 77, 499):
+        assert find_document(files, scratch_dir, 3 * i).tolist() == library.encode(f"text {i}", add_special_tokens=False).ids + [2]
+    assert find_document(files, scratch_dir, 4) is None and find_document(files, scratch_dir, -1) is None
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 3000])
 def test_keyed_access_finds_every_document_and_no_other(n):
     keys = random.Random(n).sample(range(-10**12, 10**12), n)
@@ -152,7 +162,7 @@ def test_keyed_access_finds_every_document_and_no_other(n):
     file = TokenFile(io.BytesIO(file_bytes(keys, ids, 2)))
     assert all(file.find(k).tobytes() == data for k, data in zip(keys, ids))
     assert all(file.find(k + 1) is None for k in keys if k + 1 not in set(keys))
-    assert [k for k, _, _ in file] == keys
+    assert file.doc_ids() == keys
 
 
 def test_fingerprints_of_edited_and_next_texts(spark, keyed_docs, odd_rows):
