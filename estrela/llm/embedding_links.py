@@ -22,13 +22,14 @@ from estrela.operators.graph import connected_components
 
 SIMILAR = 0.9
 RADII = (1.0, 0.5, 0.25, 0.125)
-BLOCK = 2500
+BLOCK = 10_000
 # A node with this many rows or fewer is compared without going further down.
 LEAF_ROWS = 8
 MOST_PIVOTS = 1024
 
-# Bounds are widened by this much, so that rounding never drops a pair.
+# Bounds are widened by this much, so that rounding never drops a pair; nodes are compared in single precision.
 SLACK = 1e-9
+SINGLE_SLACK = 1e-5
 
 _TREE = "vec_id bigint, unit binary, dims int, pivot int, part int, place int, top int"
 
@@ -92,6 +93,7 @@ def dual_links(a: np.ndarray, top_a: np.ndarray, b: np.ndarray, top_b: np.ndarra
     reach = float(np.sqrt(2.0 - 2.0 * SIMILAR))
     counts, left, right = np.zeros(len(a), dtype=np.int64), [], []
     levels = [(_nodes(a, top_a, level), _nodes(b, top_b, level)) for level in range(len(RADII))]
+    single_a, single_b = a.astype(np.float32), b.astype(np.float32)
     stack = [(0, 0, len(a), np.arange(len(levels[0][1][0])))]
     while stack:
         level, first, end, nodes_b = stack.pop()
@@ -100,9 +102,11 @@ def dual_links(a: np.ndarray, top_a: np.ndarray, b: np.ndarray, top_b: np.ndarra
         ends_a = np.append(starts_a[1:], len(a))
         for at in range(0, len(nodes_a), 500):
             part = nodes_a[at:at + 500]
-            bound = radius_a[part][:, None] + radius_b[nodes_b] + reach + SLACK
-            near = _distance(a[starts_a[part]], b[starts_b[nodes_b]]) <= bound
-            for i, kept in zip(part, near):
+            bound = np.add.outer(radius_a[part].astype(np.float32), radius_b[nodes_b].astype(np.float32) + np.float32(reach + SLACK))
+            # Unit vectors lie within a distance d if their product is at least 1 - d * d / 2.
+            near = single_a[starts_a[part]] @ single_b[starts_b[nodes_b]].T + bound * bound / 2 >= 1 - SINGLE_SLACK
+            for at_a in np.flatnonzero(near.any(axis=1)):
+                i, kept = part[at_a], near[at_a]
                 first, end = starts_a[i], ends_a[i]
                 held = np.zeros(len(starts_b), dtype=bool)
                 held[nodes_b[kept]] = True

@@ -15,6 +15,12 @@ pairs. Those left are confirmed on the whole shingle sets.
 Equal sets are reduced to one representative first. Large groups of near
 copies are joined to their most central members first, and only documents
 that this leaves apart are compared pair by pair.
+
+A passage that many documents share brings them together under common keys
+without making them similar enough. The members of such a crowded key are
+therefore told apart by their rarest shingles: two sets of similarity 0.75
+always share one among the rarest seventh of the smaller set and the rarest
+quarter of the larger one, since they have no room to differ in all of those.
 """
 
 from __future__ import annotations
@@ -40,19 +46,29 @@ MORE_SYMBOLS = 128
 # Of all symbols, a pair of similarity 0.75 differs in more with a probability below one in a million.
 MOST_IN_ALL = 78
 
+# A key of more members is crowded: they meet under their rarest shingles instead.
+CROWDED = 64
+
+# Their signatures are often nearly close enough, so another 512 symbols of one byte are compared.
+FINE_SYMBOLS = 512
+# A pair of similarity 0.75 differs in more of them with a probability below one in a million.
+MOST_FINE = 178
+
 # Members of one key that are compared with each other in one piece of work.
 BLOCK = 1000
 
 _RANDOM = np.random.RandomState(20)
-_MULTIPLY = _RANDOM.randint(0, 1 << 63, SYMBOLS + MORE_SYMBOLS, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_FLIP = _RANDOM.randint(0, 1 << 63, SYMBOLS + MORE_SYMBOLS, dtype=np.int64).astype(np.uint64)
+_ALL = SYMBOLS + MORE_SYMBOLS + FINE_SYMBOLS
+_MULTIPLY = _RANDOM.randint(0, 1 << 63, _ALL, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_FLIP = _RANDOM.randint(0, 1 << 63, _ALL, dtype=np.int64).astype(np.uint64)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, which: slice = slice(SYMBOLS + MORE_SYMBOLS)) -> np.ndarray:
     """The 16-bit symbols of a non-empty shingle set, the 64 indexed ones first."""
-    least = np.full(SYMBOLS + MORE_SYMBOLS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    flip, multiply = _FLIP[which], _MULTIPLY[which]
+    least = np.full(len(flip), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 2048):
-        least = np.minimum(least, ((shingles[at:at + 2048, None] ^ _FLIP) * _MULTIPLY).min(axis=0))
+        least = np.minimum(least, ((shingles[at:at + 2048, None] ^ flip) * multiply).min(axis=0))
     return (scrambled(least) >> np.uint64(48)).astype(np.uint16)
 
 
@@ -98,17 +114,24 @@ def _may_link(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarr
     return may
 
 
-def _first_key(equal: np.ndarray) -> np.ndarray:
-    """For rows of equal symbols, the first key that both signatures share."""
+def _common_keys(equal: np.ndarray) -> np.ndarray:
+    """For rows of equal symbols, which of the keys both signatures share."""
     chunks = equal.reshape(len(equal), SYMBOLS // CHUNK, CHUNK)
     others = chunks.sum(axis=2, keepdims=True) - chunks
-    return (others == CHUNK - 1).reshape(len(equal), SYMBOLS).argmax(axis=1)
+    return (others == CHUNK - 1).reshape(len(equal), SYMBOLS)
+
 
+def _close_pairs(rows: dict[str, np.ndarray], symbols: np.ndarray, fine: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one cell, parts apart, whose signatures are close.
 
-def _close_pairs(key: np.ndarray, cell: np.ndarray, block: np.ndarray, rep: np.ndarray, part: np.ndarray,
-                 size: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one cell, parts apart, whose signatures are close; each pair under its first common key only."""
+    Under a signature's key, a pair is given for its first common key only.
+    Under a shingle, the smaller set must have it among its rarest seventh and
+    the fine symbols are compared too.
+    """
+    key, cell, block, rep, part, size, indexed, rarest = (
+        rows[c] for c in ("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "rarest"))
     n = len(key)
+    detail = np.frombuffer(b"".join(f or bytes(FINE_SYMBOLS) for f in fine), dtype=np.uint8).reshape(-1, FINE_SYMBOLS)
     at, step = np.arange(n), 1
     while True:
         at = at[at + step < n]
@@ -118,10 +141,13 @@ def _close_pairs(key: np.ndarray, cell: np.ndarray, block: np.ndarray, rep: np.n
         # A cell of two blocks compares across them, a cell of one block within it.
         across = (block[at] != block[at + step]) | (cell[at] // (1 << 20) == cell[at] % (1 << 20))
         left = at[across & (part[at] != part[at + step])]
+        left = left[np.where(size[left] <= size[left + step], rarest[left], rarest[left + step])]
         for start in range(0, len(left), 50_000):
             i = left[start:start + 50_000]
             i = i[_may_link(symbols[i], size[i], symbols[i + step], size[i + step])]
-            i = i[_first_key(symbols[i, :SYMBOLS] == symbols[i + step, :SYMBOLS]) == (key[i] >> 48)]
+            i = i[(detail[i] != detail[i + step]).sum(axis=1) <= MOST_FINE]
+            common = _common_keys(symbols[i, :SYMBOLS] == symbols[i + step, :SYMBOLS])
+            i = i[np.where(indexed[i], common.argmax(axis=1) == (key[i] >> 48), common.any(axis=1))]
             if len(i):
                 yield rep[i], rep[i + step]
         step += 1
@@ -132,8 +158,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        columns = [table[c].to_numpy() for c in ("key", "cell", "block", "rep", "part", "n_shingles")]
-        for a, b in _close_pairs(*columns, _matrix(table["signature"])):
+        rows = {c: table[c].to_numpy() for c in table.column_names if c not in ("signature", "fine")}
+        for a, b in _close_pairs(rows, _matrix(table["signature"]), table["fine"].to_pylist()):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     for batch in batches:
@@ -147,6 +173,33 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs(rest)
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each text."""
+    for batch in small(batches):
+        sets = list(shingle_sets(batch["text"].to_pylist()))
+        taken = pa.array(np.repeat(np.arange(len(sets)), [len(found) for found in sets]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).astype(np.int64)), batch["rep"].take(taken), batch["part"].take(taken)],
+                                         ["key", "rep", "part"])
+
+
+def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The one-byte symbols of each text."""
+    for batch in small(batches):
+        found = [signature(shingles, slice(SYMBOLS + MORE_SYMBOLS, _ALL)).astype(np.uint8).tobytes() for shingles in shingle_sets(batch["text"].to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch["rep"], pa.array(found, pa.binary())], ["rep", "fine"])
+
+
+def _rarest_shingles(crowd: DataFrame) -> DataFrame:
+    """The rarest quarter of each text's shingles as keys; `rarest` marks the rarest seventh."""
+    shingles = crowd.select("rep", "part", "text").mapInArrow(_shingled, "key bigint, rep bigint, part bigint")
+    counts = shingles.groupBy("key").agg(F.count("*").alias("n"))
+    ordered = shingles.join(counts, "key").groupBy("rep", "part").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shingles"))
+    size = F.size("shingles")
+    quarter, seventh = size - F.ceil(size * 3 / 4) + 1, size - F.ceil(size * 6 / 7) + 1
+    return ordered.select("rep", "part", seventh.alias("seventh"), F.posexplode(F.slice("shingles.key", F.lit(1), quarter.cast("int"))).alias(
+        "at", "key")).select("key", "rep", "part", F.lit(False).alias("indexed"), (F.col("at") < F.col("seventh")).alias("rarest"))
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
         right = shingle_sets(batch["text_b"].to_pylist())
@@ -194,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = saved(_linked(_near(stars, classes), texts), "star-links")
     parts = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("part"))
 
-    apart = saved(_across(shared, parts, classes), "pairs")
+    apart = saved(_across(shared, parts, classes, texts), "pairs")
     links = links.union(_linked(apart, texts))
     joined = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("component_id"))
     of_class = classes.select(*same_set, "rep").join(joined, "rep", "left").select(
@@ -217,21 +270,30 @@ def _near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.select("a", "b", "sa", "na", "sb", "nb").mapInArrow(close, "a bigint, b bigint")
 
 
-def _across(shared: DataFrame, parts: DataFrame, classes: DataFrame) -> DataFrame:
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The rows with the number n of their key's members, where those belong to more than one part."""
+    keys = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    return placed.join(keys.select("key", "n"), "key")
+
+
+def _across(shared: DataFrame, parts: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Close pairs under a common key whose documents are not yet in one part.
 
-    The members of a large key are dealt into blocks and every pair of blocks
-    is compared on its own, so that no task holds a whole key.
+    Members of crowded keys meet under their rarest shingles. If many share
+    even those, they are dealt into blocks and every pair of blocks is compared
+    on its own, so that no task holds a whole key.
     """
-    placed = shared.join(parts, "rep", "left").withColumn("part", F.coalesce("part", "rep"))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("key"), "key", "left_semi").join(classes.select("rep", "signature", "n_shingles"), "rep")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    placed = placed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
-    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
+    placed = shared.select("key", "rep").join(parts, "rep", "left").withColumn("part", F.coalesce("part", "rep"))
+    placed = saved(_mixed(placed), "mixed-keys")
+    few = placed.where(F.col("n") <= CROWDED).select("key", "rep", "part", F.lit(True).alias("indexed"), F.lit(True).alias("rarest"), "n")
+    crowd = saved(placed.where(F.col("n") > CROWDED).select("rep", "part").distinct().join(texts, "rep"), "crowd")
+    rare = _mixed(saved(_rarest_shingles(crowd), "rarest-shingles")).join(crowd.select("rep", "text").mapInArrow(_fine, "rep bigint, fine binary"), "rep")
+    met = few.withColumn("fine", F.lit(None).cast("binary")).unionByName(rare).join(classes.select("rep", "signature", "n_shingles"), "rep")
+    dealt = met.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
         "cell", F.least("block", "other") * (1 << 20) + F.greatest("block", "other"))
-    return cells.select("key", "cell", "block", "rep", "part", "n_shingles", "signature").repartition("key", "cell").sortWithinPartitions(
-        "key", "cell").mapInArrow(_compared, "a bigint, b bigint")
+    return cells.select("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "rarest", "signature", "fine").repartition("key", "cell").sortWithinPartitions(
+        "key", "cell").mapInArrow(_compared, "a bigint, b bigint").distinct()
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from estrela.llm.embedding_links import SIMILAR, cover_tree, dual_links
 from estrela.llm.language_id import identify_languages, held_out, recognised, sampled
 from estrela.llm.licenses import PHRASES, scan_licenses
 from estrela.llm.mixing import apportion, mix_sources, targets, word_count
+from estrela.llm import embedding_links as embedding_links_module
+from estrela.llm import near_duplicates as near_duplicates_module
 from estrela.llm.near_duplicates import near_duplicates
 from estrela.llm.phrase_fingerprints import fingerprint, likeness, phrase_fingerprints
 from estrela.llm.pieces import SPACE, coder
@@ -35,7 +37,10 @@ def _shingles(text):
     return set(zip(*[words[k:] for k in range(5)])) if len(words) >= 5 else {tuple(words)} - {()}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("crowded, block", [(64, 1000), (3, 4)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, crowded, block):
+    monkeypatch.setattr(near_duplicates_module, "CROWDED", crowded)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     random.seed(3)
     texts = [" ".join(random.choice("abcdefgh") * 3 for _ in range(60)) for _ in range(12)]
     for text in list(texts):
@@ -44,6 +49,13 @@ def test_near_duplicates_equal_all_pairs(spark):
             for at in random.sample(range(60), changes):
                 words[at] = "new"
             texts.append(" ".join(words))
+    # Copies of a passage that isn't there itself, some of them just similar enough.
+    passage = [random.choice("abcdefgh") * 4 for _ in range(150)]
+    for i in range(80):
+        words = list(passage)
+        for at in random.sample(range(150), random.randint(1, 5)):
+            words[at] = f"own{i}"
+        texts.append(" ".join(words))
     sets = [_shingles(t) for t in texts]
     group = list(range(len(texts)))
     for _ in texts:
@@ -108,6 +120,25 @@ def test_dual_traversal_equals_all_pairs():
     assert (dual_links(a, half_top, b, rest_top, False)[0] == (a @ b.T >= SIMILAR).sum(axis=1)).all()
 
 
+def test_links_of_many_blocks_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links_module, "BLOCK", 100)
+    random_state = np.random.RandomState(6)
+    vectors = random_state.normal(size=(60, 8))[random_state.randint(0, 60, 900)] + random_state.normal(scale=0.15, size=(900, 8))
+    vectors[800:] = vectors[:100]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = embedding_links_module.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id")
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = units @ units.T >= SIMILAR
+    group = np.arange(900)
+    while True:
+        smallest = np.where(linked, group, 900).min(axis=1)
+        if (smallest == group).all():
+            break
+        group = smallest
+    assert (found.sort_index().n_links == linked.sum(axis=1) - 1).all() and linked.sum() > 5000
+    assert (found.sort_index().component_id == group).all()
+
+
 @pytest.fixture(scope="module")
 def tricky_texts(odd_rows):
     random.seed(9)
