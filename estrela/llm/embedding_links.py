@@ -25,6 +25,9 @@ RADII = (1.0, 0.5, 0.25, 0.125)
 BLOCK = 10_000
 # A node with this many rows or fewer is compared without going further down.
 LEAF_ROWS = 8
+
+# Nodes compared with all others at a time; few enough for the results to stay in the processor's cache.
+NODES = 64
 MOST_PIVOTS = 1024
 
 # Bounds are widened by this much, so that rounding never drops a pair; nodes are compared in single precision.
@@ -65,18 +68,28 @@ def cover_tree(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order: list[int] = []
     top = np.full(len(units), len(RADII))
     top[:1] = 0
+    single = units.astype(np.float32)
 
     def split(members: np.ndarray, level: int) -> None:
         if level == len(RADII) or len(members) == 1:
             order.extend(members.tolist())
             return
+        least = 1 - RADII[level] ** 2 / 2
         while len(members):
-            centre = members[0]
-            top[centre] = min(top[centre], level)
-            near = _distance(units[members], units[centre][None, :])[:, 0] <= RADII[level]
-            near[0] = True
-            split(members[near], level + 1)
-            members = members[~near]
+            near = single[members[:NODES]] @ single[members].T >= least
+            free = np.ones(len(members), dtype=bool)
+            alone = near.sum(axis=1) <= 1
+            for i, centre in enumerate(members[:NODES].tolist()):
+                if free[i]:
+                    top[centre] = min(top[centre], level)
+                    free[i] = False
+                    if alone[i]:
+                        order.append(centre)
+                        continue
+                    covered = near[i] & free
+                    free[covered] = False
+                    split(np.append(centre, members[covered]), level + 1)
+            members = members[free]
 
     split(np.arange(len(units)), 0)
     at = np.array(order, dtype=np.int64)
@@ -100,27 +113,33 @@ def dual_links(a: np.ndarray, top_a: np.ndarray, b: np.ndarray, top_b: np.ndarra
         (starts_a, node_a, radius_a), (starts_b, node_b, radius_b) = levels[level]
         nodes_a = np.arange(node_a[first], node_a[end - 1] + 1)
         ends_a = np.append(starts_a[1:], len(a))
-        for at in range(0, len(nodes_a), 500):
-            part = nodes_a[at:at + 500]
+        centres_b = single_b[starts_b[nodes_b]]
+        for at in range(0, len(nodes_a), NODES):
+            part = nodes_a[at:at + NODES]
             bound = np.add.outer(radius_a[part].astype(np.float32), radius_b[nodes_b].astype(np.float32) + np.float32(reach + SLACK))
             # Unit vectors lie within a distance d if their product is at least 1 - d * d / 2.
-            near = single_a[starts_a[part]] @ single_b[starts_b[nodes_b]].T + bound * bound / 2 >= 1 - SINGLE_SLACK
-            for at_a in np.flatnonzero(near.any(axis=1)):
-                i, kept = part[at_a], near[at_a]
-                first, end = starts_a[i], ends_a[i]
+            np.square(bound, out=bound)
+            bound *= 0.5
+            bound += single_a[starts_a[part]] @ centres_b.T
+            near = bound >= 1 - SINGLE_SLACK
+            sizes = ends_a[part] - starts_a[part]
+            deeper = (sizes > LEAF_ROWS) & near.any(axis=1) & (level + 1 < len(RADII))
+            for i, kept in zip(part[deeper], near[deeper]):
                 held = np.zeros(len(starts_b), dtype=bool)
                 held[nodes_b[kept]] = True
-                if end - first > LEAF_ROWS and level + 1 < len(RADII):
-                    stack.append((level + 1, first, end, np.flatnonzero(held[node_b[levels[level + 1][1][0]]])))
-                    continue
-                rows = np.flatnonzero(held[node_b])
-                linked = a[first:end] @ b[rows].T >= SIMILAR
-                if same:
-                    linked[np.arange(first, end)[:, None] == rows] = False
-                counts[first:end] += linked.sum(axis=1)
-                x, y = np.nonzero(linked)
-                left.append(x + first)
-                right.append(rows[y])
+                stack.append((level + 1, starts_a[i], ends_a[i], np.flatnonzero(held[node_b[levels[level + 1][1][0]]])))
+            # The rows of small nodes are compared together with all rows that any of them may link with.
+            leaves = ~deeper & near.any(axis=1)
+            held = np.zeros(len(starts_b), dtype=bool)
+            held[nodes_b[near[leaves].any(axis=0)]] = True
+            own, rows = np.flatnonzero(np.repeat(leaves, sizes)) + starts_a[part[0]], np.flatnonzero(held[node_b])
+            linked = a[own] @ b[rows].T >= SIMILAR
+            if same:
+                linked[own[:, None] == rows] = False
+            counts[own] += linked.sum(axis=1)
+            x, y = np.nonzero(linked)
+            left.append(own[x])
+            right.append(rows[y])
     return counts, np.concatenate(left or [np.empty(0, int)]), np.concatenate(right or [np.empty(0, int)])
 
 
