@@ -6,7 +6,7 @@ from collections.abc import Callable
 from sys import getsizeof
 
 # Memory for keys and values, in two halves; a longer key is rare and not kept.
-ROOM_BYTES = 64 << 20
+ROOM_BYTES = 32 << 20
 LONGEST_KEY = 64
 
 # A dictionary's own share of an entry, with the spare room it keeps.

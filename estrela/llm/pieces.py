@@ -30,7 +30,7 @@ SPACE = "▁"
 NEVER = float("inf")
 
 # Pairs of pieces that are known to merge or not, before they are found out anew.
-MOST_PAIRS = 200_000
+MOST_PAIRS = 100_000
 
 
 class PieceCoder:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +68,8 @@ def in_order(docs: DataFrame, key: str, followed: bool = False, keys: DataFrame
     come first. The driver holds one number per slice. `keys` may give the
     key column from a cheaper source than `docs`.
     """
+    from pyspark.ml.feature import Bucketizer  # large, and of no use to the workers that import this module
+
     spark = docs.sparkSession
     n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     at = F.coalesce(F.col(key), F.lit(-(1 << 63)))
