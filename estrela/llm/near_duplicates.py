@@ -19,8 +19,8 @@ that this leaves apart are compared pair by pair.
 A passage that many documents share brings them together under common keys
 without making them similar enough. The members of such a crowded key are
 therefore told apart by their rarest shingles: two sets of similarity 0.75
-always share one among the rarest seventh of the smaller set and the rarest
-quarter of the larger one, since they have no room to differ in all of those.
+always share one among the rarest quarter of each, since they have no room to
+differ in all of those.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrela.llm.shingles import jaccard_at_least, scrambled, shingle_sets
@@ -54,6 +54,9 @@ FINE_SYMBOLS = 512
 # A pair of similarity 0.75 differs in more of them with a probability below one in a million.
 MOST_FINE = 178
 
+# Shingles of a row that are looked at to leave out pairs that met before; those left are made distinct.
+EARLIER = 16
+
 # Members of one key that are compared with each other in one piece of work.
 BLOCK = 1000
 
@@ -121,15 +124,16 @@ def _common_keys(equal: np.ndarray) -> np.ndarray:
     return (others == CHUNK - 1).reshape(len(equal), SYMBOLS)
 
 
-def _close_pairs(rows: dict[str, np.ndarray], symbols: np.ndarray, fine: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_pairs(rows: dict[str, np.ndarray], symbols: np.ndarray, fine: list[bytes | None], before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of one cell, parts apart, whose signatures are close.
 
     Under a signature's key, a pair is given for its first common key only.
-    Under a shingle, the smaller set must have it among its rarest seventh and
-    the fine symbols are compared too.
+    Under a shingle, both sets must have it early enough among their rarest,
+    the fine symbols are compared too, and a pair that met under one of the
+    shingles before is left out.
     """
-    key, cell, block, rep, part, size, indexed, rarest = (
-        rows[c] for c in ("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "rarest"))
+    key, cell, block, rep, part, size, indexed, place = (
+        rows[c] for c in ("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "place"))
     n = len(key)
     detail = np.frombuffer(b"".join(f or bytes(FINE_SYMBOLS) for f in fine), dtype=np.uint8).reshape(-1, FINE_SYMBOLS)
     at, step = np.arange(n), 1
@@ -141,13 +145,16 @@ def _close_pairs(rows: dict[str, np.ndarray], symbols: np.ndarray, fine: list[by
         # A cell of two blocks compares across them, a cell of one block within it.
         across = (block[at] != block[at + step]) | (cell[at] // (1 << 20) == cell[at] % (1 << 20))
         left = at[across & (part[at] != part[at + step])]
-        left = left[np.where(size[left] <= size[left + step], rarest[left], rarest[left + step])]
+        # Similar sets share this many shingles, so one of them comes before either set runs out of others.
+        shared = -(-3 * (size[left] + size[left + step]) // 7)
+        left = left[indexed[left] | (place[left] <= size[left] - shared) & (place[left + step] <= size[left + step] - shared)]
         for start in range(0, len(left), 50_000):
             i = left[start:start + 50_000]
             i = i[_may_link(symbols[i], size[i], symbols[i + step], size[i + step])]
             i = i[(detail[i] != detail[i + step]).sum(axis=1) <= MOST_FINE]
             common = _common_keys(symbols[i, :SYMBOLS] == symbols[i + step, :SYMBOLS])
             i = i[np.where(indexed[i], common.argmax(axis=1) == (key[i] >> 48), common.any(axis=1))]
+            i = i[~(before[i][:, :, None] == before[i + step][:, None, :]).any(axis=(1, 2))]
             if len(i):
                 yield rep[i], rep[i + step]
         step += 1
@@ -158,8 +165,12 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        rows = {c: table[c].to_numpy() for c in table.column_names if c not in ("signature", "fine")}
-        for a, b in _close_pairs(rows, _matrix(table["signature"]), table["fine"].to_pylist()):
+        rows = {c: table[c].to_numpy() for c in table.column_names if c not in ("signature", "fine", "before")}
+        # Small negative numbers fill the lists up; each stands once, so none is common.
+        before = -1 - np.arange(table.num_rows * EARLIER).reshape(-1, EARLIER)
+        for i, keys in enumerate(table["before"].to_pylist()):
+            before[i, :len(keys or ())] = keys or ()
+        for a, b in _close_pairs(rows, _matrix(table["signature"]), table["fine"].to_pylist(), before):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     for batch in batches:
@@ -190,14 +201,14 @@ def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest_shingles(crowd: DataFrame) -> DataFrame:
-    """The rarest quarter of each text's shingles as keys; `rarest` marks the rarest seventh."""
+    """The rarest quarter of each text's shingles as keys, with their place from 0."""
     shingles = crowd.select("rep", "part", "text").mapInArrow(_shingled, "key bigint, rep bigint, part bigint")
     counts = shingles.groupBy("key").agg(F.count("*").alias("n"))
     ordered = shingles.join(counts, "key").groupBy("rep", "part").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shingles"))
     size = F.size("shingles")
-    quarter, seventh = size - F.ceil(size * 3 / 4) + 1, size - F.ceil(size * 6 / 7) + 1
-    return ordered.select("rep", "part", seventh.alias("seventh"), F.posexplode(F.slice("shingles.key", F.lit(1), quarter.cast("int"))).alias(
-        "at", "key")).select("key", "rep", "part", F.lit(False).alias("indexed"), (F.col("at") < F.col("seventh")).alias("rarest"))
+    quarter = size - F.ceil(size * 3 / 4) + 1
+    return ordered.select("rep", "part", F.posexplode(F.slice("shingles.key", F.lit(1), quarter.cast("int"))).alias("place", "key")).select(
+        "key", "rep", "part", F.lit(False).alias("indexed"), "place")
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,14 +296,16 @@ def _across(shared: DataFrame, parts: DataFrame, classes: DataFrame, texts: Data
     """
     placed = shared.select("key", "rep").join(parts, "rep", "left").withColumn("part", F.coalesce("part", "rep"))
     placed = saved(_mixed(placed), "mixed-keys")
-    few = placed.where(F.col("n") <= CROWDED).select("key", "rep", "part", F.lit(True).alias("indexed"), F.lit(True).alias("rarest"), "n")
+    few = placed.where(F.col("n") <= CROWDED).select("key", "rep", "part", F.lit(True).alias("indexed"), F.lit(0).alias("place"), "n")
     crowd = saved(placed.where(F.col("n") > CROWDED).select("rep", "part").distinct().join(texts, "rep"), "crowd")
     rare = _mixed(saved(_rarest_shingles(crowd), "rarest-shingles")).join(crowd.select("rep", "text").mapInArrow(_fine, "rep bigint, fine binary"), "rep")
-    met = few.withColumn("fine", F.lit(None).cast("binary")).unionByName(rare).join(classes.select("rep", "signature", "n_shingles"), "rep")
+    earlier = Window.partitionBy("rep").orderBy("place").rowsBetween(-EARLIER, -1)
+    rare = rare.withColumn("before", F.collect_list("key").over(earlier))
+    met = few.unionByName(rare, True).join(classes.select("rep", "signature", "n_shingles"), "rep")
     dealt = met.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
     cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
         "cell", F.least("block", "other") * (1 << 20) + F.greatest("block", "other"))
-    return cells.select("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "rarest", "signature", "fine").repartition("key", "cell").sortWithinPartitions(
+    return cells.select("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "place", "signature", "fine", "before").repartition("key", "cell").sortWithinPartitions(
         "key", "cell").mapInArrow(_compared, "a bigint, b bigint").distinct()
 
 
