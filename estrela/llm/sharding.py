@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from estrela.llm.tables import running_total, saved
 
 SHARDS = 40
-ROUNDS = 8
+
+# Moves end after this many rounds in a row that bring no group's documents into fewer shards.
+IDLE_ROUNDS = 2
 
 # Counted in every document's size for its key and length fields.
 ROW_BYTES = 16
@@ -40,9 +42,13 @@ def _quotas(wanted: dict[tuple[int, int], int], room: list[int]) -> list[tuple[i
 
 
 def _propagated(cells: DataFrame, capacity: list[int], groups: int) -> DataFrame:
-    """Cells (linked, copies, shard, n): how many documents of a group stand in a shard, after the rounds of moves."""
+    """Cells (linked, copies, shard, n): how many documents of a group stand in a shard, after the rounds of moves.
+
+    Rounds go on for as long as they gather groups in fewer shards.
+    """
     spark = cells.sparkSession
-    for _ in range(ROUNDS):
+    fewest, idle = cells.count(), 0
+    while idle < IDLE_ROUNDS:
         load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = [c - load.get(s, 0) for s, c in enumerate(capacity)]
         # Groups that fit into a shard gather where there is room. Larger ones fill one shard after another and stay in full ones.
@@ -64,6 +70,8 @@ def _propagated(cells: DataFrame, capacity: list[int], groups: int) -> DataFrame
         gone = saved(gone.select("linked", "copies", "shard", "to", "n"), "gone")
         cells = saved(cells.select("linked", "copies", "shard", "n").union(gone.select("linked", "copies", "shard", -F.col("n"))).union(
             gone.select("linked", "copies", "to", "n")).groupBy("linked", "copies", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "cells")
+        left = cells.count()
+        fewest, idle = min(fewest, left), 0 if left < fewest else idle + 1
     return cells
 
 

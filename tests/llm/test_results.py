@@ -103,6 +103,16 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert found.loc[5, "text_crc32"] == zlib.crc32(b"text 1") and found.loc[5, "size"] == 22
 
 
+def test_groups_that_fit_a_shard_gather_among_many_copies(spark):
+    random.seed(7)
+    rows = [(i, f"copied {random.randrange(500)}" if i % 10 else f"alone {i}") for i in range(6000)]
+    found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=10).toPandas().set_index("doc_id")
+    found["text"] = found.index.map(dict(rows))
+    sizes = found.groupby("shard").size()
+    assert sizes.max() - sizes.min() <= 1
+    assert (found.groupby("text").shard.nunique() > 1).sum() <= 10
+
+
 def test_dual_traversal_equals_all_pairs():
     random_state = np.random.RandomState(5)
     centres = random_state.normal(size=(40, 8))
