@@ -552,3 +552,21 @@ def sales_line_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.plans.reconciliation import reconcile_lines
     from estrela.session import job_dir
     return reconcile_lines(report_warehouse(spark, feed_dir), job_dir(spark, "line-outcomes"))
+
+
+def lasting_key_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the star with keys that last over later loads; return the register of keys."""
+    from estrela.plans.lasting_keys import load_with_lasting_keys
+    from estrela.session import job_dir
+    return load_with_lasting_keys(spark, report_warehouse(spark, feed_dir), job_dir(spark, "lasting-keys"))
+
+
+def order_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store orders, lines and deliveries by order id; return each order once with its sums."""
+    from estrela.operators.order_fact import order_fact as join_orders
+    from estrela.operators.order_fact import store_by_order
+    from estrela.session import job_dir
+    w, folder = report_warehouse(spark, feed_dir), job_dir(spark, "by-order")
+    run = folder.rsplit("-", 1)[1]
+    return join_orders(*[store_by_order(rows, f"{name}_{run}", f"{folder}/{name}") for name, rows in
+                         (("orders", w.orders), ("order_lines", w.items), ("order_deliveries", w.deliveries))])
