@@ -570,3 +570,10 @@ def order_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
     run = folder.rsplit("-", 1)[1]
     return join_orders(*[store_by_order(rows, f"{name}_{run}", f"{folder}/{name}") for name, rows in
                          (("orders", w.orders), ("order_lines", w.items), ("order_deliveries", w.deliveries))])
+
+
+def sales_report_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Keep the monthly sales report current batch by batch; return every figure that a batch changed."""
+    from estrela.plans.report_refresh import refresh_report
+    from estrela.session import job_dir
+    return refresh_report(spark, read_feeds(spark, feed_dir), job_dir(spark, "sales-report"))

@@ -138,6 +138,11 @@ class TableSet:
         version = self.current_version()
         return None if version is None else self.spark.read.parquet(self._path(name, version))
 
+    def read_all(self, name: str) -> DataFrame | None:
+        """The rows of a table in every released version, for logs to which each release adds its own."""
+        versions = range(1, (self.current_version() or 0) + 1)
+        return self.spark.read.parquet(*[self._path(name, v) for v in versions]) if versions else None
+
     def _path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version-{version:06d}"
 
