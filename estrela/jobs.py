@@ -577,3 +577,13 @@ def sales_report_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     from estrela.plans.report_refresh import refresh_report
     from estrela.session import job_dir
     return refresh_report(spark, read_feeds(spark, feed_dir), job_dir(spark, "sales-report"))
+
+
+def order_state_compaction(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store a state per order and batch, shrink the store to the latest ones, and return them in figures."""
+    from estrela.plans.order_states import OrderStates
+    from estrela.session import job_dir
+    states = OrderStates(spark, job_dir(spark, "order-states"))
+    states.load(read_feeds(spark, feed_dir, ["pedidos", "itens_pedidos", "entregas"]))
+    states.compact()
+    return states.summary()
