@@ -186,7 +186,7 @@ def top_products_by_category(spark: SparkSession, feed_dir: str) -> DataFrame:
 def top_customers_by_city(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Three biggest customers per customer city."""
     w = report_warehouse(spark, feed_dir)
-    return reports.top_customers_by_city(w.fact_with(city=True, fact=w.fact_wide.drop("id_cliente")))
+    return reports.top_customers_by_city(w.fact_with(city=True, fact=w.fact_wide))
 
 
 def seller_ranking_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -217,16 +217,12 @@ def age_band_sales_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer at the reference date."""
-    w = report_warehouse(spark, feed_dir)
-    f = w.fact_with(customer=True, order_date=True, fact=w.fact_wide.drop("id_cliente", "data_pedido"))
-    return reports.customer_rfm(f, AS_OF)
+    return reports.customer_rfm(report_warehouse(spark, feed_dir).fact_wide, AS_OF)
 
 
 def cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Active customers per first-purchase month and months since."""
-    w = report_warehouse(spark, feed_dir)
-    f = w.fact_with(customer=True, order_date=True, fact=w.fact_wide.drop("id_cliente", "data_pedido"))
-    return reports.cohort_retention(f)
+    return reports.cohort_retention(report_warehouse(spark, feed_dir).fact_wide)
 
 
 # data quality ----------------------------------------------------------------

@@ -143,7 +143,7 @@ class Warehouse:
                   product: bool = False, store: bool = False, seller: bool = False,
                   fact: DataFrame | None = None) -> DataFrame:
         f = fact if fact is not None else self.fact_sales
-        if customer or city:
+        if customer:
             f = f.join(self.dim_customer.select("sk_cliente", "id_cliente", "sexo",
                                                 F.col("sk_faixa_etaria").alias("_band")), "sk_cliente", "left")
         if city:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from estrela import jobs
 from estrela.operators import facts, reports
 from estrela.operators.dimensions import dim_carrier, dim_city
 from estrela.operators.keys import with_dense_key
@@ -109,3 +112,10 @@ def test_seeded_age_tables(spark):
     assert all(bands[i][3] + 1 == bands[i + 1][2] for i in range(len(bands) - 1))
     groups = [tuple(r) for r in dim_age_group(spark).orderBy("id_fx_etaria").collect()]
     assert [g[0] for g in groups] == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("report", [jobs.sales_by_month_region, jobs.top_customers_by_city, jobs.customer_rfm])
+def test_reports_look_customers_up_once(spark, data_root, report):
+    plan = report(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    # Relations list their columns; only those of the customer feed start with the customer's id.
+    assert plan.count("Relation [id_cliente") == 1
