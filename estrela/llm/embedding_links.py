@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -240,7 +241,7 @@ def embedding_links(vectors: DataFrame) -> DataFrame:
         units, top = _matrix(table["unit"], table["dims"][0].as_py()), table["top"].to_numpy()
         ids = table["vec_id"].to_numpy()
         second = np.flatnonzero(table["place"].to_numpy() == 0)[1:]
-        own, other = pa.compute.unique(table["pair"])[0].as_py().split("-")[:2], table["pair"][0].as_py().split("-")[2:]
+        own, other = pc.unique(table["pair"])[0].as_py().split("-")[:2], table["pair"][0].as_py().split("-")[2:]
         if own == other:
             counts, i, j = dual_links(units, top, units, top, True)
         elif not len(second):

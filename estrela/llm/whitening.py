@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ def _summed(fit: DataFrame, sizes: list[int], terms: Callable[[int, np.ndarray],
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The vectors of a batch by length: length, their row numbers and a matrix of whole numbers."""
-    lengths = pa.compute.list_value_length(batch["x"]).to_numpy(zero_copy_only=False)
+    lengths = pc.list_value_length(batch["x"]).to_numpy(zero_copy_only=False)
     for dims in np.unique(lengths):
         rows = np.flatnonzero(lengths == dims)
         for at in range(0, len(rows), ROWS):

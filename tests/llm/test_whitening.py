@@ -1,6 +1,10 @@
 """Whitened embeddings equal a plain eigendecomposition and have a covariance of one."""
 
+import subprocess
+import sys
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from estrela.llm.whitening import COMPONENTS, jacobi_columns, pivoted_cholesky, whiten
@@ -46,3 +50,18 @@ def test_odd_vectors(spark):
     assert sorted(found.vec_id.fillna(-1)) == [-1, -1, 5, 5, 5, 5, 6, 6, 7, 7]
     assert (found.n == 3).all() and found.explained.unique().sum() == pytest.approx(1)
     assert whiten(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_in_a_process_that_imports_nothing_else():
+    batch = pa.RecordBatch.from_pydict({"x": [[1, 2], [3], [4, 5]]})
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, batch.schema) as stream:
+        stream.write_batch(batch)
+    code = """
+import sys
+import pyarrow as pa
+from estrela.llm.whitening import _blocks
+batch = pa.ipc.open_stream(sys.stdin.buffer.read()).read_next_batch()
+assert [(dims, rows.tolist(), x.tolist()) for dims, rows, x in _blocks(batch)] == [(1, [1], [[3]]), (2, [0, 2], [[1, 2], [4, 5]])]
+"""
+    subprocess.run([sys.executable, "-c", code], input=sent.getvalue().to_pybytes(), check=True, timeout=120)
