@@ -14,7 +14,7 @@ from estrela.llm.language_id import recognised
 from estrela.llm.mixing import mixed_documents
 from estrela.llm.near_duplicates import without_near_duplicates
 from estrela.llm.pieces import encode_documents
-from estrela.llm.tables import saved
+from estrela.sources.tables import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.llm.tables import saved
 from estrela.operators.graph import connected_components
+from estrela.sources.tables import saved
 
 SIMILAR = 0.9
 RADII = (1.0, 0.5, 0.25, 0.125)

@@ -19,10 +19,10 @@ from estrela.llm.near_duplicates import near_duplicates
 from estrela.llm.phrase_fingerprints import phrase_fingerprints
 from estrela.llm.pieces import encode_documents
 from estrela.llm.sharding import shard_documents
-from estrela.llm.tables import saved
 from estrela.llm.token_counts import token_counts
 from estrela.llm.token_files import token_file_round_trip
 from estrela.llm.whitening import whiten
+from estrela.sources.tables import saved
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

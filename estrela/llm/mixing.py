@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estrela.llm.tables import saved
+from estrela.sources.tables import saved
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5

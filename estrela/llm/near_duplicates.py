@@ -33,8 +33,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrela.llm.shingles import jaccard_at_least, scrambled, shingle_sets
-from estrela.llm.tables import saved, small
+from estrela.llm.tables import small
 from estrela.operators.graph import connected_components
+from estrela.sources.tables import saved
 
 SIMILAR_PERCENT = 75
 SYMBOLS = 64

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.llm.tables import running_total, saved
+from estrela.llm.tables import running_total
+from estrela.sources.tables import saved
 
 SHARDS = 40
 

@@ -1,32 +1,18 @@
-"""Helpers shared by the corpus operators: saved steps, small batches and running totals."""
+"""Helpers shared by the corpus operators: small batches, running totals and slices in key order."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estrela.session import job_dir
-
 # Rows that one slice of a distributed running total holds on average.
 ROWS_PER_SLICE = 20_000
 LEAST_SLICES = 256
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the cluster's shared folder and read back.
-
-    Cuts the lineage: a lost executor costs a reread, not a recomputation, and
-    several readers share one computation.
-    """
-    spark: SparkSession = df.sparkSession
-    path = job_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The batches in parts of a few rows, so that a worker holds few texts as Python strings at a time."""
     for batch in batches:

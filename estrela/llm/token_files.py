@@ -38,8 +38,9 @@ from tokenizers import Tokenizer
 
 from estrela.llm.memo import Memo
 from estrela.llm.shingles import scrambled
-from estrela.llm.tables import in_order, saved, small
+from estrela.llm.tables import in_order, small
 from estrela.session import job_dir
+from estrela.sources.tables import saved
 
 MAGIC = b"TOKFILE1"
 END_ID = 2

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.llm.tables import saved
+from estrela.sources.tables import saved
 
 COMPONENTS = 4
 SCALE = 256

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estrela.sources.tables import saved
+
 # Candidate feature sets of the lead-time model, from coarse to fine; the
 # carrier alone is the baseline every other candidate must beat.
 LEAD_TIME_GROUPINGS = [
@@ -90,12 +92,13 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = rfm.select(
+    # Scaling and clustering read their input many times, so it is computed once and stored.
+    features = saved(rfm.select(
         "id_cliente", "recency_days", "frequency", "monetary",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("r"),
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")).alias("m"),
-    )
+    ), "customer-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

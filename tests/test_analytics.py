@@ -156,3 +156,17 @@ def test_segments_cover_every_customer(wh):
     seg = learning.customer_segments(rfm, k=4)
     assert seg.count() == rfm.count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_segments_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(frequency):
+        computed.add(1)
+        return frequency
+
+    rfm = spark.range(60).select(F.col("id").alias("id_cliente"), (F.col("id") % 7).alias("recency_days"),
+                                 counted("id").alias("frequency"), (F.col("id") * 10).alias("monetary"))
+    assert learning.customer_segments(rfm, k=3).count() == 60
+    assert computed.value == 60
