@@ -113,12 +113,13 @@ def weekly_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     """Units sold per product and order week (weeks start on Monday).
 
     A last week whose Sunday has no orders yet is left out: its few days
-    would pass for a fall in demand.
+    would pass for a fall in demand. Orders are merged with the lines, never
+    broadcast: their compressed files look smaller than they are in memory.
     """
     last_day = orders.agg(F.max("data_pedido")).first()[0]
     complete = F.date_trunc("week", "data_pedido").cast("date") <= F.date_sub(F.lit(last_day), 6)
     lines = (items.select("id_pedido", "id_produto", "quantidade")
-             .join(orders.select("id_pedido", "data_pedido").filter(F.col("data_pedido").isNotNull() & complete), "id_pedido")
+             .join(orders.select("id_pedido", "data_pedido").filter(F.col("data_pedido").isNotNull() & complete).hint("merge"), "id_pedido")
              .join(products.select("id_produto"), "id_produto", "left_semi"))
     return lines.groupBy("id_produto", F.date_trunc("week", "data_pedido").cast("date").alias("week")).agg(
         F.coalesce(F.sum("quantidade"), F.lit(0)).cast("bigint").alias("units"))

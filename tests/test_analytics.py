@@ -170,3 +170,8 @@ def test_segments_compute_their_input_once(spark):
                                  counted("id").alias("frequency"), (F.col("id") * 10).alias("monetary"))
     assert learning.customer_segments(rfm, k=3).count() == 60
     assert computed.value == 60
+
+
+def test_weekly_units_never_broadcast_the_orders(wh):
+    plan = learning.weekly_units(wh.items, wh.orders, wh.dim_product)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [id_pedido" in plan
