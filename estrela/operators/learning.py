@@ -23,22 +23,25 @@ LEAD_TIME_GROUPINGS = [
 
 def _cell_medians(train: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
     return (train.groupBy(*keys)
-            .agg(F.median("actual").alias("pred"), F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") >= min_rows).drop("n"))
+            .agg(F.percentile("actual", 0.5, F.col("n")).alias("pred"), F.sum("n").alias("_rows"))
+            .filter(F.col("_rows") >= min_rows).drop("_rows"))
 
 
 def _predict(train: DataFrame, rows: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """Median of the row's training cell, falling back to the carrier's median, then the global one."""
+    """Median of the row's training cell, falling back to the carrier's median, then the global one.
+
+    There are at most as many cells as carriers times regions times months, so they are broadcast.
+    """
     cell = _cell_medians(train, keys, min_rows)
     carrier = _cell_medians(train, ["sk_transporte"], 1).withColumnRenamed("pred", "_carrier_pred")
-    overall = train.agg(F.median("actual")).first()[0]
-    return (rows.join(cell, keys, "left").join(carrier, "sk_transporte", "left")
+    overall = train.agg(F.percentile("actual", 0.5, F.col("n"))).first()[0]
+    return (rows.join(F.broadcast(cell), keys, "left").join(F.broadcast(carrier), "sk_transporte", "left")
             .withColumn("predicted", F.coalesce("pred", "_carrier_pred", F.lit(overall)).cast("double"))
             .drop("pred", "_carrier_pred"))
 
 
 def _mae(scored: DataFrame) -> float:
-    return scored.agg(F.avg(F.abs(F.col("predicted") - F.col("actual")))).first()[0] or 0.0
+    return scored.agg(F.sum(F.abs(F.col("predicted") - F.col("actual")) * F.col("n")) / F.sum("n")).first()[0] or 0.0
 
 
 def lead_time_model(examples: DataFrame, split: dt.date = dt.date(2024, 10, 1),
@@ -50,13 +53,17 @@ def lead_time_model(examples: DataFrame, split: dt.date = dt.date(2024, 10, 1),
     absolute error), backing off to the carrier's median in sparse cells. The
     feature set is picked on the last ``validation_days`` before ``split``,
     with the carrier-only baseline among the candidates, then refitted on all
-    training rows; every step is a grouped aggregate on the cluster.
+    training rows. The examples are computed once and stored; all candidates
+    are fitted and compared on how many training rows share their features and
+    lead time, which gives the same medians and errors.
     """
-    train = examples.filter(F.col("data_pedido") < F.lit(split))
+    examples = saved(examples, "lead-time-examples")
     score = examples.filter(F.col("data_pedido") >= F.lit(split))
     cut = split - dt.timedelta(days=validation_days)
-    fit = train.filter(F.col("data_pedido") < F.lit(cut))
-    held = train.filter(F.col("data_pedido") >= F.lit(cut))
+    train = saved(examples.filter(F.col("data_pedido") < F.lit(split)).groupBy(
+        "sk_transporte", "regiao", "month", "weekday", "actual", (F.col("data_pedido") >= F.lit(cut)).alias("held")).agg(
+        F.count("*").alias("n")), "lead-time-counts")
+    fit, held = train.filter("not held"), train.filter("held")
     best, best_mae = LEAD_TIME_GROUPINGS[0], None
     for keys in LEAD_TIME_GROUPINGS:
         mae = _mae(_predict(fit, held, keys, min_rows))
@@ -72,8 +79,8 @@ def lead_time_examples(lead: DataFrame, carriers: DataFrame, customer_regions: D
 
     side, cond = carrier_key(carriers)
     return (
-        lead.join(side, cond, "left")
-        .join(customer_regions, "id_cliente", "left")
+        lead.join(F.broadcast(side), cond, "left")
+        .join(customer_regions.hint("merge"), "id_cliente", "left")
         .select(
             "id_pedido", "id_entrega", "data_pedido",
             F.coalesce(F.col("_carrier_key"), F.lit(1)).alias("sk_transporte"),

@@ -175,3 +175,21 @@ def test_segments_compute_their_input_once(spark):
 def test_weekly_units_never_broadcast_the_orders(wh):
     plan = learning.weekly_units(wh.items, wh.orders, wh.dim_product)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [id_pedido" in plan
+
+
+def test_lead_time_examples_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(days):
+        computed.add(1)
+        return days
+
+    day = F.date_add(F.lit(dt.date(2024, 5, 1)), (F.col("id") % 200).cast("int"))
+    examples = spark.range(400).select(
+        F.col("id").cast("int").alias("id_pedido"), F.col("id").cast("int").alias("id_entrega"), day.alias("data_pedido"),
+        F.lit(1).alias("sk_transporte"), F.lit("Sul").alias("regiao"), F.month(day).alias("month"), F.dayofweek(day).alias("weekday"),
+        counted((F.col("id") % 3).cast("int")).alias("actual"))
+    found = learning.lead_time_model(examples).collect()
+    assert len(found) == 94 and {r["predicted"] for r in found} == {1.0}
+    assert computed.value == 400
