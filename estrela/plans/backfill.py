@@ -50,11 +50,10 @@ def backfill_months(wh: Warehouse, path: str, first_month: str, last_month: str)
     """Recompute the fact for order months ``first_month``..``last_month`` and swap them in."""
     months = months_between_inclusive(first_month, last_month)
     orders = wh.orders.filter(order_month().isin(months))
-    chosen = orders.select("id_pedido")
-    base = facts.order_line_base(wh.items.join(chosen, "id_pedido", "left_semi"), orders,
-                                 wh.deliveries.join(chosen, "id_pedido", "left_semi"))
-    rows = facts.fact_rows(base, wh.dim_customer, wh.dim_product, wh.dim_seller, wh.dim_store,
-                           wh.dim_carrier, wh.dim_date, wh.load_ts)
+    chosen = orders.select("id_pedido").hint("merge")
+    rows = facts.fact_rows(wh.items.join(chosen, "id_pedido", "left_semi"), orders,
+                           wh.deliveries.join(chosen, "id_pedido", "left_semi"), wh.dim_customer, wh.dim_product,
+                           wh.dim_seller, wh.dim_store, wh.dim_carrier, wh.dim_date, wh.load_ts)
     rebuilt = with_month(facts.natural_fact(rows))
     replace_partition_values(rebuilt, path, MONTH, months)
     return months

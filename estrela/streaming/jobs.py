@@ -149,13 +149,12 @@ def fact_ingest(spark: SparkSession, landing: dict[str, str], masters: dict[str,
     wh = Warehouse(spark, masters, as_of=as_of, load_ts=load_ts, dense_keys=False)
     orders = typed_orders(current_orders(spark, state_dir))
     deliveries = deliveries_from_state(spark, state_dir)
-    base = facts.order_line_base(lines_from_state(spark, state_dir), orders, deliveries)
     # Calendar and carrier members only need to cover the dates and names the
     # fact itself carries, so they come from the streamed state.
     dates = (orders.select(F.col("data_pedido").alias("data"))
              .union(deliveries.select(F.col("data_entrega").alias("data")))
              .filter(F.col("data").isNotNull()).distinct())
     carriers = dim_carrier_from_names(deliveries.select(F.col("transportadora").alias("nome_transportadora")))
-    wide = facts.fact_rows(base, wh.dim_customer, wh.dim_product, wh.dim_seller, wh.dim_store,
-                           carriers, dim_date_from_dates(dates), load_ts)
+    wide = facts.fact_rows(lines_from_state(spark, state_dir), orders, deliveries, wh.dim_customer, wh.dim_product,
+                           wh.dim_seller, wh.dim_store, carriers, dim_date_from_dates(dates), load_ts)
     return facts.natural_fact(wide)

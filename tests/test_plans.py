@@ -24,3 +24,15 @@ def test_carrier_dimension_reads_one_column(spark, data_root):
     wh = Warehouse(spark, read_feeds(spark, os.path.join(data_root, "sf0.001")))
     text = plan_text(wh.dim_carrier)
     assert "ReadSchema: struct<transportadora:string>" in text
+
+
+def test_wide_fact_rows_are_not_shuffled_for_lookups(spark, data_root):
+    wh = Warehouse(spark, read_feeds(spark, os.path.join(data_root, "sf0.001")), as_of=dt.date(2024, 12, 31), dense_keys=False)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        text = plan_text(wh.fact_wide)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for column in ("data_pedido", "data_entrega", "sk_loja", "sk_transporte", "id_vendedor"):
+        assert f"hashpartitioning({column}#" not in text
