@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrela.functions.parsing import parse_date, parse_int, utc_load_date
-from estrela.streaming.state import current_state, feed_stream, run_to_changelog
+from estrela.streaming.state import feed_stream, logged, run_to_log
 
 # Keys are structs, which are equal when both ids are NULL: rows without a readable
 # order id are kept, since they still tell how far the streams have come.
@@ -25,12 +25,12 @@ def maintain_deadlines(spark: SparkSession, pedidos_dir: str, entregas_dir: str,
     day = utc_load_date("loaded_at")
     orders = feed_stream(spark, pedidos_dir, "pedidos").select(
         F.struct(parse_int("id_pedido").alias("id_pedido"), day.alias("dia")).alias("chave"), "batch_id", parse_date("data_pedido").alias("data_pedido"))
-    run_to_changelog(orders.groupBy("chave").agg(F.max(F.struct("batch_id", "data_pedido")).alias("cabecalho")),
-                     f"{state_dir}/orders/changelog", f"{state_dir}/orders/checkpoint")
+    run_to_log(orders, f"{state_dir}/orders/log", f"{state_dir}/orders/checkpoint",
+               lambda rows: rows.groupBy("chave").agg(F.max(F.struct("batch_id", "data_pedido")).alias("cabecalho")))
     deliveries = feed_stream(spark, entregas_dir, "entregas").select(
         F.struct(parse_int("id_pedido").alias("id_pedido")).alias("chave"), day.alias("dia"), parse_date("data_entrega").isNotNull().alias("datada"))
-    run_to_changelog(deliveries.groupBy("chave").agg(F.min(F.when(F.col("datada"), F.col("dia"))).alias("entregue"), F.max("dia").alias("ultimo")),
-                     f"{state_dir}/deliveries/changelog", f"{state_dir}/deliveries/checkpoint")
+    run_to_log(deliveries, f"{state_dir}/deliveries/log", f"{state_dir}/deliveries/checkpoint", lambda rows: rows.groupBy("chave").agg(
+        F.min(F.when(F.col("datada"), F.col("dia"))).alias("entregue"), F.max("dia").alias("ultimo")))
 
 
 def deadline_alerts(spark: SparkSession, state_dir: str, max_days: int = 20) -> DataFrame:
@@ -41,8 +41,9 @@ def deadline_alerts(spark: SparkSession, state_dir: str, max_days: int = 20) ->
     and `retirado_em` the day after the last, NULL while the alert stands. An
     order sent again with another date can end an alert or start a new one.
     """
-    orders = current_state(spark, f"{state_dir}/orders/changelog", "chave", ORDER_DAY)
-    deliveries = current_state(spark, f"{state_dir}/deliveries/changelog", "chave", DELIVERY)
+    orders = logged(spark, f"{state_dir}/orders/log", ORDER_DAY).groupBy("chave").agg(F.max("cabecalho").alias("cabecalho"))
+    deliveries = logged(spark, f"{state_dir}/deliveries/log", DELIVERY).groupBy("chave").agg(
+        F.min("entregue").alias("entregue"), F.max("ultimo").alias("ultimo"))
     clock = orders.select(F.col("chave.dia").alias("dia")).union(deliveries.select("ultimo")).agg(F.max("dia").alias("hoje"))
 
     in_order = Window.partitionBy("id_pedido").orderBy("dia")
@@ -50,7 +51,8 @@ def deadline_alerts(spark: SparkSession, state_dir: str, max_days: int = 20) ->
         "id_pedido", "dia", F.max("cabecalho").over(in_order.rowsBetween(Window.unboundedPreceding, 0))["data_pedido"].alias("data_pedido"),
         F.lead("dia").over(in_order).alias("ate"))
     # The clock is a single row.
-    spans = known.filter("data_pedido is not null").join(deliveries.select("chave.id_pedido", "entregue"), "id_pedido", "left").join(F.broadcast(clock)).select(
+    spans = known.filter("data_pedido is not null").join(
+        deliveries.select("chave.id_pedido", "entregue").hint("merge"), "id_pedido", "left").join(F.broadcast(clock)).select(
         "id_pedido", "hoje", F.greatest("dia", F.date_add("data_pedido", max_days + 1)).alias("de"),
         F.least("ate", "entregue", F.date_add("hoje", 1)).alias("ate")).filter("de < ate")
 

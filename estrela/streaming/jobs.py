@@ -1,8 +1,7 @@
 """Streaming jobs over landing folders of the order, order-line and delivery feeds.
 
-Each job keeps per-order state with a streaming aggregation (see
-``estrela.streaming.state``) and derives its result from that state; state is
-never expired, so rows arriving late by any number of batches still count.
+Each job keeps per-order state in a log (see ``estrela.streaming.state``) and
+derives its result from that state; state is never expired, so rows arriving late by any number of batches still count.
 """
 
 from __future__ import annotations
@@ -17,36 +16,35 @@ from estrela.operators import facts
 from estrela.operators.typing import typed_deliveries, typed_items, typed_orders
 from estrela.plans.warehouse import Warehouse
 from estrela.sources.feeds import FEED_COLUMNS
-from estrela.streaming.state import current_state, feed_stream, run_to_changelog
+from estrela.streaming.state import feed_stream, logged, run_to_log
 
 ORDER_COLUMNS = FEED_COLUMNS["pedidos"]
+ORDER_STATE = f"id_pedido_key int, seen array<bigint>, best struct<batch_id:bigint,{','.join(f'{c}:string' for c in ORDER_COLUMNS)}>"
+LINES = "id_pedido int, id_produto int, quantidade int, preco_unitario decimal(18,2), desconto decimal(10,4), batch_id bigint"
+DELIVERIES = "id_entrega int, id_pedido int, data_entrega date, transportadora string, custo_frete decimal(18,2), batch_id bigint"
 
 
 def _dirs(state_dir: str, name: str) -> tuple[str, str]:
-    return f"{state_dir}/{name}/changelog", f"{state_dir}/{name}/checkpoint"
+    return f"{state_dir}/{name}/log", f"{state_dir}/{name}/checkpoint"
 
 
 # order versions --------------------------------------------------------------
 
 def maintain_order_versions(spark: SparkSession, pedidos_dir: str, state_dir: str) -> None:
-    """Per order id: the raw row of its highest batch and the number of distinct rows seen."""
+    """Per order id: the raw row of its highest batch and which distinct rows were seen."""
     stream = feed_stream(spark, pedidos_dir, "pedidos")
     keyed = (stream.withColumn("id_pedido_key", parse_int("id_pedido"))
              .filter(F.col("id_pedido_key").isNotNull())
              .withColumn("_row", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in ORDER_COLUMNS])))
     # Repeated rows stay in: a re-send of earlier content is current again if its batch is the highest.
-    agg = (keyed.groupBy("id_pedido_key")
-           .agg(F.size(F.collect_set("_row")).cast("bigint").alias("versions"),
-                F.max(F.struct("batch_id", *ORDER_COLUMNS)).alias("best")))
-    run_to_changelog(agg, *_dirs(state_dir, "orders"))
+    run_to_log(keyed, *_dirs(state_dir, "orders"), lambda rows: rows.groupBy("id_pedido_key").agg(
+        F.collect_set("_row").alias("seen"), F.max(F.struct("batch_id", *ORDER_COLUMNS)).alias("best")))
 
 
 def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current raw order rows from the order state, with their version counts."""
-    log, _ = _dirs(state_dir, "orders")
-    state = current_state(spark, log, "id_pedido_key",
-                          "id_pedido_key int, versions bigint, best struct<batch_id:bigint,"
-                          + ",".join(f"{c}:string" for c in ORDER_COLUMNS) + ">")
+    state = logged(spark, _dirs(state_dir, "orders")[0], ORDER_STATE).groupBy("id_pedido_key").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("bigint").alias("versions"), F.max("best").alias("best"))
     return state.select(*[F.col(f"best.{c}").alias(c) for c in ORDER_COLUMNS],
                         F.col("best.batch_id").alias("batch_id"), "versions")
 
@@ -54,45 +52,29 @@ def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
 def order_state(spark: SparkSession, pedidos_dir: str, state_dir: str) -> DataFrame:
     """Current typed version of every order, its batch and how many distinct versions arrived."""
     maintain_order_versions(spark, pedidos_dir, state_dir)
-    cur = current_orders(spark, state_dir)
-    return typed_orders(cur).join(
-        cur.select(parse_int("id_pedido").alias("id_pedido"), "versions"), "id_pedido")
+    current = current_orders(spark, state_dir)
+    return typed_orders(current).join(
+        current.select(parse_int("id_pedido").alias("id_pedido"), "versions").hint("merge"), "id_pedido")
 
 
 # lines and deliveries per order -------------------------------------------------
 
 def maintain_order_lines(spark: SparkSession, itens_dir: str, state_dir: str) -> None:
-    """Per order id: every typed line that arrived (repeats kept)."""
-    lines = typed_items(feed_stream(spark, itens_dir, "itens_pedidos"))
-    agg = lines.groupBy("id_pedido").agg(
-        F.collect_list(F.struct("id_produto", "quantidade", "preco_unitario", "desconto", "batch_id"))
-        .alias("lines"))
-    run_to_changelog(agg, *_dirs(state_dir, "lines"))
+    """Every typed line that arrived (repeats kept)."""
+    run_to_log(typed_items(feed_stream(spark, itens_dir, "itens_pedidos")), *_dirs(state_dir, "lines"))
 
 
 def maintain_order_deliveries(spark: SparkSession, entregas_dir: str, state_dir: str) -> None:
-    """Per order id: every typed delivery row that arrived (repeats kept)."""
-    dels = typed_deliveries(feed_stream(spark, entregas_dir, "entregas"))
-    agg = dels.groupBy("id_pedido").agg(
-        F.collect_list(F.struct("id_entrega", "data_entrega", "transportadora", "custo_frete", "batch_id"))
-        .alias("deliveries"))
-    run_to_changelog(agg, *_dirs(state_dir, "deliveries"))
+    """Every typed delivery row that arrived (repeats kept)."""
+    run_to_log(typed_deliveries(feed_stream(spark, entregas_dir, "entregas")), *_dirs(state_dir, "deliveries"))
 
 
 def lines_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    log, _ = _dirs(state_dir, "lines")
-    state = current_state(spark, log, "id_pedido",
-                          "id_pedido int, lines array<struct<id_produto:int,quantidade:int,"
-                          "preco_unitario:decimal(18,2),desconto:decimal(10,4),batch_id:bigint>>")
-    return state.select("id_pedido", F.explode("lines").alias("l")).select("id_pedido", "l.*")
+    return logged(spark, _dirs(state_dir, "lines")[0], LINES)
 
 
 def deliveries_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    log, _ = _dirs(state_dir, "deliveries")
-    state = current_state(spark, log, "id_pedido",
-                          "id_pedido int, deliveries array<struct<id_entrega:int,data_entrega:date,"
-                          "transportadora:string,custo_frete:decimal(18,2),batch_id:bigint>>")
-    return state.select("id_pedido", F.explode("deliveries").alias("d")).select("id_pedido", "d.*")
+    return logged(spark, _dirs(state_dir, "deliveries")[0], DELIVERIES)
 
 
 # jobs ------------------------------------------------------------------------
@@ -108,7 +90,7 @@ def daily_sales(spark: SparkSession, pedidos_dir: str, itens_dir: str, state_dir
     amounts = facts.line_amounts(lines_from_state(spark, state_dir))
     per_order = amounts.groupBy("id_pedido").agg(
         F.sum("valor_liquido").alias("net"), F.count(F.lit(1)).alias("n"))
-    return (orders.select("id_pedido", "data_pedido").join(per_order, "id_pedido")
+    return (orders.select("id_pedido", "data_pedido").join(per_order.hint("merge"), "id_pedido")
             .groupBy("data_pedido").agg(F.sum("net").cast("decimal(28,2)").alias("valor_liquido"),
                                         F.sum("n").cast("bigint").alias("n_linhas")))
 
@@ -126,7 +108,7 @@ def undelivered_orders(spark: SparkSession, pedidos_dir: str, entregas_dir: str,
         F.min("data_entrega").alias("first_delivery"),
         F.count(F.lit(1)).alias("n_deliveries"),
         F.collect_list("data_entrega").alias("_dates"))
-    joined = orders.select("id_pedido", "data_pedido").join(per_order, "id_pedido", "left")
+    joined = orders.select("id_pedido", "data_pedido").join(per_order.hint("merge"), "id_pedido", "left")
     in_time = F.exists(F.coalesce(F.col("_dates"), F.array().cast("array<date>")),
                        lambda d: F.datediff(d, F.col("data_pedido")) <= max_days)
     return joined.filter(~in_time).select(

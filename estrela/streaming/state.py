@@ -1,18 +1,19 @@
-"""Keyed state maintained by streaming aggregations, published as an epoch changelog.
-
-Each job is a built-in streaming aggregation keyed by order id running in
-update mode: every micro-batch emits the new aggregate of the keys it touched.
-``foreachBatch`` writes those rows into the partition ``epoch=<id>`` of a
-changelog table by dynamic partition overwrite, so a micro-batch replayed
-after a failure rewrites its own partition instead of adding rows twice. The
-current state is, per key, the row of the highest epoch. The aggregates are
-order-insensitive (the latest batch_id wins, sums and lists add up), so the
-state does not depend on how batches are grouped into micro-batches or on
-restarts from the checkpoint.
+"""Keyed state of the streams, kept as a log of what each micro-batch added to it.
+
+``foreachBatch`` sums a micro-batch up per key and writes the result into the
+partition ``epoch=<id>`` of a log table by dynamic partition overwrite, so a
+micro-batch replayed after a failure rewrites its own partition instead of adding
+rows twice. Readers combine the parts of each key. All aggregates used are
+order-insensitive (the latest batch_id wins, sets and lists add up), so the state
+does not depend on how batches are grouped into micro-batches or on restarts from
+the checkpoint. A micro-batch costs what its own rows cost: keys and rows that
+arrived earlier are neither held in memory nor written again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,22 +27,20 @@ def feed_stream(spark: SparkSession, landing_dir: str, feed: str, files_per_trig
             .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
 
 
-def run_to_changelog(aggregated: DataFrame, changelog_dir: str, checkpoint_dir: str) -> None:
-    """Run an update-mode aggregation over everything available, appending an epoch changelog."""
+def run_to_log(stream: DataFrame, log_dir: str, checkpoint_dir: str,
+               summary: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Take in everything available, adding the summary of each micro-batch to the log."""
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+        (summary(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(changelog_dir))
+         .partitionBy("epoch").parquet(log_dir))
 
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(write_epoch)
+    query = (stream.writeStream.foreachBatch(write_epoch)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def current_state(spark: SparkSession, changelog_dir: str, key: str, empty_schema: str) -> DataFrame:
-    """Per key, the row written by the latest epoch (an aggregate and a join, no global sort)."""
-    log = read_table(spark, changelog_dir)
-    if log is None:
-        return spark.createDataFrame([], empty_schema)
-    latest = log.groupBy(key).agg(F.max("epoch").alias("epoch"))
-    return log.join(latest, [key, "epoch"], "left_semi").drop("epoch")
+def logged(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
+    """What all micro-batches added to the log; no rows before the first."""
+    log = read_table(spark, log_dir)
+    return spark.createDataFrame([], schema) if log is None else log.drop("epoch")

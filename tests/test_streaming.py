@@ -99,3 +99,11 @@ def test_orders_delivered_before_their_date_raise_no_alert(spark, scratch_dir):
     found = streaming.undelivered_orders(spark, f"{scratch_dir}/pedidos", f"{scratch_dir}/entregas", f"{scratch_dir}/state")
     assert {r["id_pedido"]: (r["first_delivery"], r["n_deliveries"]) for r in found.collect()} == {
         3: (dt.date(2024, 3, 31), 1), 4: (None, 1), 5: (None, 0)}
+
+
+def test_each_line_is_stored_once(spark, scratch_dir):
+    for batch in range(1, 4):
+        feed(spark, "itens_pedidos", [("7", str(batch), "1", "5", "0")], batch).write.mode("append").parquet(f"{scratch_dir}/landing")
+        streaming.maintain_order_lines(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state")
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(f"{scratch_dir}/state/lines/log")
+    assert stored.count() == streaming.lines_from_state(spark, f"{scratch_dir}/state").count() == 3
