@@ -73,3 +73,10 @@ def test_freight_of_repeated_deliveries_keeps_all_digits(spark):
     wh = Warehouse(spark, feeds, dense_keys=False)
     row = quality.freight_share_gap(wh.deliveries, wh.order_line_base, facts.freight_allocation(wh.order_line_base), wh.fact_wide).first()
     assert str(row["custo_frete"]) == "19999999999999999.98"
+
+
+def test_referenced_keys_are_never_broadcast(spark):
+    refs, keys = spark.createDataFrame([(1,), (2,), (2,)], "ref int"), spark.createDataFrame([(1,)], "key int")
+    missing = quality.missing_references(refs, keys, "a.b")
+    assert "BroadcastHashJoin" not in missing._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in missing.collect()] == [("a.b", 2, 2)]
