@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from estrela.plans.presentation import PresentationLayer
 from estrela.plans.warehouse import Warehouse
 from estrela.sources.feeds import read_feeds
 
@@ -36,3 +37,15 @@ def test_wide_fact_rows_are_not_shuffled_for_lookups(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     for column in ("data_pedido", "data_entrega", "sk_loja", "sk_transporte", "id_vendedor"):
         assert f"hashpartitioning({column}#" not in text
+
+
+def test_presentation_lines_are_shuffled_by_order_only(spark, data_root):
+    layer = PresentationLayer(spark, read_feeds(spark, os.path.join(data_root, "sf0.001")), dt.date(2025, 4, 1))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        text = plan_text(layer.fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for column in ("id_vendedor", "_seller_store", "transportadora"):
+        assert f"hashpartitioning({column}#" not in text.replace("hashpartitioning(transportadora#", "", 1)
