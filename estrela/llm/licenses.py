@@ -50,7 +50,8 @@ RUN = 3
 NEIGHBOURS = 4
 LEAST_SHARE = 0.6
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, a-z and everything beyond ASCII. Java finds words of this class many times faster than those of its complement negated.
+WORD = "[0-9a-z\u0080-\U0010FFFF]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

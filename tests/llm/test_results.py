@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 import re
+import time
 import zlib
 from importlib import resources
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from estrela.llm.embedding_links import SIMILAR, cover_tree, dual_links
 from estrela.llm.language_id import identify_languages, held_out, recognised, sampled
-from estrela.llm.licenses import PHRASES, scan_licenses
+from estrela.llm.licenses import PHRASES, WORD, scan_licenses
 from estrela.llm.mixing import apportion, mix_sources, targets, word_count
 from estrela.llm import embedding_links as embedding_links_module
 from estrela.llm import near_duplicates as near_duplicates_module
@@ -292,3 +293,19 @@ def test_license_variants_and_bodies_are_told_apart(spark):
         cases[file.read_text(encoding="utf-8")] = file.name.removesuffix(".txt")
     found = scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.labels for r in found] == list(cases.values())
+
+
+def test_license_words_are_found_about_as_fast_as_texts_are_split(spark):
+    # Made-up words; the regular expression of the words must not slow the scan down.
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.concat(F.lit("some words, of text "), "id"), 5000).alias("text")).cache()
+    texts.count()
+
+    def seconds(column):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            texts.agg(F.sum(column)).collect()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(F.regexp_count("text", F.lit(WORD))) < 8 * seconds(F.size(F.split("text", "[ ,]+"))) + 0.2
