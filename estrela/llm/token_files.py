@@ -19,6 +19,7 @@ fingerprint rejects nearly all unknown keys without reading further.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
@@ -26,17 +27,17 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from estrela.llm.memo import Memo
+from estrela.llm.memo import WordMemo
 from estrela.llm.shingles import scrambled
 from estrela.llm.tables import in_order, small
 from estrela.session import job_dir
@@ -47,13 +48,15 @@ END_ID = 2
 
 # A character that is a token of its own and may stand between words.
 MARK = "\x01"
+# Words that are encoded together, and the memory for those that a worker remembers.
+TOGETHER = 1000
+WORD_BYTES = 128 << 20
 KEYS_PER_BUCKET = 4
 
 # A file ends after the document with which it reaches this many ids.
 FILE_IDS = 4_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_WORDS = re.compile("[^ \n\r\t]+")
 
 
 def _hashes(keys: np.ndarray) -> np.ndarray:
@@ -175,31 +178,32 @@ class WordEncoder:
     """Encodes texts word by word and remembers words for as long as its worker lives.
 
     New words of many texts are encoded together, with a mark between them,
-    which costs half of encoding each on its own.
+    which costs a third of encoding each on its own.
     """
 
     def __init__(self, definition: str, width: int):
         self.tokenizer, self.width = _tokenizer(definition), width
-        self.memo, self.fresh = Memo(self._one), {}
+        self.words = WordMemo(self._encoded, WORD_BYTES)
         mark = self._ids(MARK)
         self.mark = mark[0] if self._ids(f"a {MARK} b") == [*self._ids("a"), *mark, *self._ids("b")] and len(mark) == 1 else None
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _one(self, word: str) -> bytes:
-        found = self.fresh.get(word)
-        return np.array(self._ids(word), dtype=f"<u{self.width}").tobytes() if found is None else found
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [_WORDS.findall(text or "") for text in texts]
-        if self.mark is not None:
-            new = [w for w in set(chain.from_iterable(words)) if w not in self.memo and w not in self.memo.older and MARK not in w]
-            ids = np.array(self._ids(f" {MARK} ".join(new)), dtype=f"<u{self.width}")
+        # This way the library doesn't trace each token back to its characters.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        found = {}
+        plain = [] if self.mark is None else [word for word in words if MARK not in word]
+        for at in range(0, len(plain), TOGETHER):
+            together = plain[at:at + TOGETHER]
+            ids = np.array(self._ids(f" {MARK} ".join(together)), dtype=f"<u{self.width}")
             cuts = (np.flatnonzero(ids == self.mark) * self.width).tolist()
             data = ids.tobytes()
-            self.fresh = {w: data[start:end] for w, start, end in zip(new, [0, *(c + self.width for c in cuts)], [*cuts, len(data)])}
-        return [b"".join(map(self.memo.__getitem__, of_text)) for of_text in words]
+            found.update(zip(together, map(data.__getitem__, map(slice, [0, *(c + self.width for c in cuts)], [*cuts, len(data)]))))
+        return [found[word] if word in found else np.array(self._ids(word), dtype=f"<u{self.width}").tobytes() for word in words]
+
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return self.words.joined(pc.ascii_split_whitespace(texts.fill_null("")))
 
 
 @lru_cache(maxsize=1)
@@ -221,10 +225,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
     width = 2 if _tokenizer(definition).get_vocab_size() <= 1 << 16 else 4
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         encoder, end = _encoder(definition, width), np.array([END_ID], dtype=f"<u{width}").tobytes()
-        for batch in small(batches):
-            ids = [found + end for found in encoder.encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for batch in small(batches, 2000):
+            ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)

@@ -10,6 +10,7 @@ import zlib
 from importlib import resources
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from estrela.llm.embedding_links import SIMILAR, cover_tree, dual_links
 from estrela.llm.language_id import identify_languages, held_out, recognised, sampled
 from estrela.llm.licenses import PHRASES, WORD, scan_licenses
+from estrela.llm.memo import WordMemo
 from estrela.llm.mixing import apportion, mix_sources, targets, word_count
 from estrela.llm import embedding_links as embedding_links_module
 from estrela.llm import near_duplicates as near_duplicates_module
@@ -309,3 +311,24 @@ def test_license_words_are_found_about_as_fast_as_texts_are_split(spark):
         return min(times)
 
     assert seconds(F.regexp_count("text", F.lit(WORD))) < 8 * seconds(F.size(F.split("text", "[ ,]+"))) + 0.2
+
+
+def test_new_words_of_many_texts_are_encoded_together_and_once():
+    asked = []
+
+    def compute(words):
+        asked.append(sorted(words))
+        return [word.upper().encode() for word in words]
+
+    memo = WordMemo(compute)
+    assert memo.joined(pa.array([["a", "b", "a"], [], ["é"]], pa.list_(pa.string()))).to_pylist() == [b"ABA", b"", "É".encode()]
+    assert memo.joined(pa.array([["c", "b"]], pa.list_(pa.string()))).to_pylist() == [b"CB"]
+    assert asked == [["a", "b", "é"], ["c"]]
+
+
+def test_a_full_word_memo_forgets_and_stays_right():
+    memo = WordMemo(lambda words: [word.encode() for word in words], room=2000)
+    for start in range(0, 300, 7):
+        words = [f"w{start + i}" for i in range(20)]
+        assert memo.joined(pa.array([words])).to_pylist() == ["".join(words).encode()]
+        assert len(memo.recent) + len(memo.older) < 20
