@@ -7,13 +7,17 @@ search therefore keeps one backpointer per character. It needs a window of
 the longest piece only: where the backpointers of all positions in the window
 meet in one boundary, the pieces before it are final and are given out.
 
+Words that are new to a worker are searched together, all of them one
+character further at a time. The pieces that may end at a character follow
+from the longest end of the word that some piece starts with.
+
 Merges follow the model's own scores: of all neighbours that make up a piece,
 those of the best piece merge first, the leftmost of equals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.llm.memo import Memo
+from estrela.llm.memo import LONGEST_KEY, WordMemo
 from estrela.llm.tables import small
 from estrela.llm.token_counts import model, pre_tokens
 
@@ -32,6 +36,29 @@ NEVER = float("inf")
 # Pairs of pieces that are known to merge or not, before they are found out anew.
 MOST_PAIRS = 100_000
 
+# Words that are searched together.
+TOGETHER = 20_000
+
+
+class KnownNumbers:
+    """Small numbers by key in a table of fixed size, where a later key may take an earlier one's place."""
+
+    VALUE_BITS = 20
+    SLOT_BITS = 19
+
+    def __init__(self, compute: Callable[[int], int]):
+        self.compute, self.table = compute, np.full(1 << self.SLOT_BITS, -1, dtype=np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.SLOT_BITS)).view(np.int64)
+        found = self.table[slots]
+        missing = np.flatnonzero(found >> self.VALUE_BITS != keys)
+        if len(missing):
+            new, place = np.unique(keys[missing], return_inverse=True)
+            values = np.array([self.compute(key) for key in new.tolist()]) | new << self.VALUE_BITS
+            found[missing] = self.table[slots[missing]] = values[place]
+        return found & (1 << self.VALUE_BITS) - 1
+
 
 class PieceCoder:
     """Encodes and decodes with the pieces and merge order of a SentencePiece BPE model."""
@@ -48,8 +75,16 @@ class PieceCoder:
         self.built: dict[str, tuple[list[float], list[str], list[str]] | None] = {}
         self.names, self.lengths = names, [1 if s else len(p) for p, s in zip(names, special)]
         self.apart: dict[int, bool] = {}
-        self.word_ids = Memo(lambda word: np.array(
-            [i for settled in self.stream([word.replace(" ", SPACE)]) for i in settled], dtype="<i4").tobytes())
+        self.words = WordMemo(self._search)
+
+        # The starts of all pieces, the longest piece that ends each of them, and the next shorter piece at the end of a piece.
+        self.starts = sorted({p[:n] for p in self.ids for n in range(len(p) + 1)})
+        self.start_ids = {start: i for i, start in enumerate(self.starts)}
+        self.ending = np.array([self._last_piece(start) for start in self.starts])
+        self.shorter = np.array([self._last_piece(p[1:]) if p in self.ids else 0 for p in names])
+        self.size = np.array(self.lengths)
+        self.further = KnownNumbers(lambda key: self._further(key >> 21, chr(key & (1 << 21) - 1)))
+        self.staying = KnownNumbers(lambda pair: int(self._stay_apart(*divmod(pair, len(names)))))
 
     def _merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """How merging builds a piece from its characters; None if that ends in other pieces.
@@ -94,6 +129,63 @@ class PieceCoder:
             else:
                 j += 1
 
+    def _last_piece(self, text: str) -> int:
+        """The longest piece at the end of a text, 0 for none."""
+        return next((self.ids[text[at:]] for at in range(len(text)) if text[at:] in self.ids), 0)
+
+    def _further(self, start: int, character: str) -> int:
+        """The longest end of a start and the character behind it that is a start as well."""
+        text = self.starts[start] + character
+        return next(self.start_ids[text[at:]] for at in range(len(text) + 1) if text[at:] in self.start_ids)
+
+    def _search(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; those longer than LONGEST_KEY are streamed."""
+        found = {}
+        short = sorted((w for w in words if len(w) <= LONGEST_KEY), key=len, reverse=True)
+        for at in range(0, len(short), TOGETHER):
+            found.update(self._search_together(short[at:at + TOGETHER]))
+        return [found[w] if w in found else self._alone(w) for w in words]
+
+    def _alone(self, word: str) -> bytes:
+        return np.array([i for settled in self.stream([word.replace(" ", SPACE)]) for i in settled], dtype="<i4").tobytes()
+
+    def _search_together(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The words, which get shorter, with their ids."""
+        size = np.array([len(w) for w in words])
+        first = np.cumsum(size) - size
+        text = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        # last[i]: the last piece of the encoding of each word's first i characters, 0 for a character of none.
+        last = np.zeros((size[0] + 1, len(words)), dtype=np.int64)
+        start = np.full(len(words), self.start_ids[""])
+        for end in range(1, size[0] + 1):
+            left = np.arange(np.searchsorted(-size, -end, side="right"))
+            start = self.further.of(start[left] << 21 | text[first[left] + end - 1])
+            piece = self.ending[start]
+            while True:
+                some = piece > 0
+                left, piece = left[some], piece[some]
+                if not len(left):
+                    break
+                stay = self.staying.of(last[end - self.size[piece], left] * len(self.names) + piece) > 0
+                last[end, left[stay]] = piece[stay]
+                left, piece = left[~stay], self.shorter[piece[~stay]]
+
+        # Ids are found from the last to the first; `column` is filled from its end.
+        ids, column = np.zeros((len(words), size[0]), dtype="<i4"), size[0]
+        left, end, count, spelled = np.arange(len(words)), size.copy(), np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=bool)
+        while len(left):
+            column -= 1
+            piece = last[end[left], left]
+            ids[left, column] = piece
+            spelled[left[piece == 0]] = True
+            count[left] += 1
+            end[left] -= self.size[piece]
+            left = left[end[left] > 0]
+        data, width = ids.tobytes(), 4 * size[0]
+        for i, (word, n, in_bytes) in enumerate(zip(words, count.tolist(), spelled.tolist())):
+            # Characters without a piece are spelled in bytes.
+            yield word, self._alone(word) if in_bytes else data[(i + 1) * width - 4 * n:(i + 1) * width]
+
     def stream(self, parts: Iterable[str]) -> Iterator[list[int]]:
         """Ids of a text that arrives in parts, each list as soon as it is final; a space is U+2581.
 
@@ -148,8 +240,13 @@ class PieceCoder:
         return found[::-1]
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text, word by word: no piece reaches across the start of a word."""
-        return np.frombuffer(b"".join(map(self.word_ids.__getitem__, pre_tokens(text))), dtype="<i4")
+        """The ids of a whole text."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of whole texts, word by word: no piece reaches across the start of a word."""
+        found = self.words.joined(pa.array([pre_tokens(text) for text in texts], pa.list_(pa.string())))
+        return [np.frombuffer(ids, dtype="<i4") for ids in found.to_pylist()]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the space that encoding puts first."""
@@ -177,7 +274,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         pieces = coder(data)
         for part in small(batches):
             texts = [text or "" for text in part["text"].to_pylist()]
-            found = [pieces.encode(text) for text in texts]
+            found = pieces.encode_all(texts)
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.int32()))
             same = [pieces.decode(f) == text for f, text in zip(found, texts)]

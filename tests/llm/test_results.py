@@ -24,7 +24,7 @@ from estrela.llm import embedding_links as embedding_links_module
 from estrela.llm import near_duplicates as near_duplicates_module
 from estrela.llm.near_duplicates import near_duplicates
 from estrela.llm.phrase_fingerprints import fingerprint, likeness, phrase_fingerprints
-from estrela.llm.pieces import SPACE, coder
+from estrela.llm.pieces import SPACE, PieceCoder, coder
 from estrela.llm.sharding import shard_documents
 from estrela.llm.token_counts import token_counts
 from estrela.llm.token_files import TokenFile, file_bytes, find_document, token_file_round_trip, write_token_files
@@ -332,3 +332,9 @@ def test_a_full_word_memo_forgets_and_stays_right():
         words = [f"w{start + i}" for i in range(20)]
         assert memo.joined(pa.array([words])).to_pylist() == ["".join(words).encode()]
         assert len(memo.recent) + len(memo.older) < 20
+
+
+def test_pieces_of_many_texts_equal_the_library(tokenizers, tricky_texts):
+    library = sentencepiece.SentencePieceProcessor(model_file=f"{tokenizers}/piece_bpe_32k.model")
+    found = PieceCoder(library).encode_all(tricky_texts)
+    assert [ids.tolist() for ids in found] == library.encode(tricky_texts)
