@@ -21,10 +21,14 @@ from estrela.sources.feeds import feed_schema
 from estrela.sources.tables import read_table
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, feed: str, files_per_trigger: int = 1) -> DataFrame:
-    """A landing folder of Parquet files of one feed, read as a stream with its declared schema."""
+def feed_stream(spark: SparkSession, landing_dir: str, feed: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A landing folder of Parquet files of one feed, read as a stream with its declared schema.
+
+    A micro-batch takes one file for each core unless told otherwise, since a
+    small file is read by one task.
+    """
     return (spark.readStream.schema(feed_schema(feed))
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+            .option("maxFilesPerTrigger", files_per_trigger or spark.sparkContext.defaultParallelism).parquet(landing_dir))
 
 
 def run_to_log(stream: DataFrame, log_dir: str, checkpoint_dir: str,

@@ -107,3 +107,13 @@ def test_each_line_is_stored_once(spark, scratch_dir):
         streaming.maintain_order_lines(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state")
     stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(f"{scratch_dir}/state/lines/log")
     assert stored.count() == streaming.lines_from_state(spark, f"{scratch_dir}/state").count() == 3
+
+
+def test_a_micro_batch_takes_a_file_for_each_core(spark, scratch_dir):
+    cores, root = spark.sparkContext.defaultParallelism, f"{scratch_dir}/files-per-core"
+    lines = feed(spark, "itens_pedidos", [(str(i), "1", "1", "2,00", "0") for i in range(2 * cores)])
+    lines.repartitionByRange(2 * cores, "id_pedido").write.parquet(f"{root}/landing")
+    streaming.maintain_order_lines(spark, f"{root}/landing", root)
+    log = spark.read.parquet(f"{root}/lines/log")
+    assert sorted(r["count"] for r in log.groupBy("epoch").count().collect())[-1] >= cores
+    assert log.count() == 2 * cores
