@@ -8,7 +8,7 @@ one in ``batch_id`` order:
    bring its header, lines or deliveries, and those in which its customer, one
    of its products or its seller enters (or leaves) a dimension later.
 3. The fact rows of these orders are computed as of each such batch, from rows
-   loaded up to that batch only. Other orders are not read past step 2.
+   loaded up to that batch only, and tell which batch of the run replaces them. Other orders are not read past step 2.
 4. One row per batch is appended to the progress log. It names the run that
    prepared the batch, and only rows of logged runs and batches are ever read.
 
@@ -21,16 +21,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estrela.functions.parsing import parse_int
+from estrela.functions.parsing import parse_date, parse_decimal, parse_int
 from estrela.operators import facts
 from estrela.operators.dimensions import UNKNOWN_CARRIER
 from estrela.operators.snapshot import current_by_int_key, current_rows
-from estrela.operators.typing import typed_deliveries, typed_items, typed_orders
+from estrela.operators.typing import typed_deliveries, typed_items
 from estrela.sources.feeds import FEED_COLUMNS
 from estrela.sources.tables import append_record
 
@@ -78,6 +80,26 @@ def seller_terms(sellers: DataFrame, stores: DataFrame, cities: DataFrame) -> Da
     )
 
 
+# Changed orders' states that one task works out together.
+STATES_PER_TASK = 300_000
+
+
+@contextmanager
+def dealt_by_order(spark: SparkSession, states: int) -> Iterator[None]:
+    """Lets joins on an order and a batch use rows dealt by order alone, in tasks that don't grow with the load."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-states // STATES_PER_TASK))
+    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.shuffle.partitions": str(tasks),
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class IncrementalLoad:
     """The natural-key sales fact and its masters under ``state_dir``, loaded from growing feeds."""
 
@@ -156,32 +178,46 @@ class IncrementalLoad:
 
     def _fact_as_of(self, changes: DataFrame, loaded: dict[str, DataFrame], customers: DataFrame,
                     products: DataFrame, terms: DataFrame) -> DataFrame:
-        """The fact rows of each changed order, as of the batch that changes it."""
-        changes = changes.select("id_pedido", F.col("batch_id").alias("as_of"))
+        """The fact rows of each changed order, as of the batch that changes it and until the next one that does.
+
+        Customers and products are looked up on the rows that arrived, before
+        these are repeated for each batch, and everything else meets by order id.
+        Seller terms are bounded by reference data and broadcast.
+        """
+        later = Window.partitionBy("id_pedido").orderBy("batch_id")
+        changes = changes.select("id_pedido", F.col("batch_id").alias("as_of"),
+                                 F.lead("batch_id", 1, STILL_VALID).over(later).alias("until_batch"))
 
         def known(rows: DataFrame) -> DataFrame:
-            return rows.join(changes, "id_pedido").filter(F.col("batch_id") <= F.col("as_of"))
-
-        headers = loaded["pedidos"].join(changes.withColumnRenamed("id_pedido", "order"),
-                                         parse_int("id_pedido") == F.col("order"))
-        headers = current_rows(headers.filter(F.col("batch_id") <= F.col("as_of")), F.struct("order", "as_of"))
-        orders = typed_orders(headers.withColumn("batch_id", F.col("as_of"))).withColumnRenamed("batch_id", "as_of")
-        base = facts.order_line_base(known(typed_items(loaded["itens_pedidos"])), orders,
-                                     known(typed_deliveries(loaded["entregas"])), ["id_pedido", "as_of"])
+            return rows.join(changes.hint("merge"), "id_pedido").filter(F.col("batch_id") <= F.col("as_of"))
+
+        raw = [c for c in loaded["pedidos"].columns if c != "batch_id"]
+        headers = loaded["pedidos"].withColumn("_customer", parse_int("id_cliente")).join(
+            customers.select(F.col("id_cliente").alias("_customer"), F.col("since").alias("customer_since")), "_customer", "left")
+        headers = known(headers.withColumn("_order", parse_int("id_pedido")).select(
+            F.col("_order").alias("id_pedido"), "batch_id", F.struct("batch_id", *raw, "customer_since").alias("_row")))
+        # The row that the current snapshot would take as of that batch.
+        headers = headers.groupBy("id_pedido", "as_of").agg(F.max("_row").alias("_row"))
+        orders = headers.select(
+            "id_pedido", "as_of", parse_int(F.col("_row.id_cliente")).alias("id_cliente"),
+            parse_int(F.col("_row.id_vendedor")).alias("id_vendedor"), parse_date(F.col("_row.data_pedido")).alias("data_pedido"),
+            parse_decimal(F.col("_row.valor_total")).alias("valor_total"), F.col("_row.customer_since").alias("customer_since"))
+        # Lines of unknown products still count in their order's quantity.
+        lines = typed_items(loaded["itens_pedidos"]).join(products.withColumnRenamed("since", "product_since"), "id_produto", "left")
+        base = facts.order_line_base(known(lines), orders, known(typed_deliveries(loaded["entregas"])), ["id_pedido", "as_of"],
+                                     ["product_since", "until_batch"], ["customer_since"])
         carrier = F.col("transportadora")
         terms = terms.withColumnRenamed("id_vendedor", "seller")
         return (
             base.filter(F.col("data_pedido").isNotNull())
-            .join(customers.withColumnRenamed("since", "customer_since"), "id_cliente")
-            .join(products.withColumnRenamed("since", "product_since"), "id_produto")
-            .filter(F.greatest("customer_since", "product_since") <= F.col("as_of"))
-            .join(terms, (F.col("id_vendedor") == F.col("seller")) & (F.col("since") <= F.col("as_of"))
+            .filter((F.col("customer_since") <= F.col("as_of")) & (F.col("product_since") <= F.col("as_of")))
+            .join(F.broadcast(terms), (F.col("id_vendedor") == F.col("seller")) & (F.col("since") <= F.col("as_of"))
                   & (F.col("as_of") < F.col("until")), "left")
             .select(F.col("id_pedido").alias("numero_pedido"), "id_cliente", "id_produto",
                     F.col("seller").alias("id_vendedor"), "data_pedido", "data_entrega",
                     F.when(carrier != "", carrier).otherwise(UNKNOWN_CARRIER).alias("nome_transportadora"),
                     "quantidade", *facts.line_amount_columns(), facts.freight_share().alias("valor_frete"),
-                    facts.lead_time_days().alias("prazo_entrega_dias"), F.col("as_of").alias("batch_id"))
+                    facts.lead_time_days().alias("prazo_entrega_dias"), F.col("as_of").alias("batch_id"), "until_batch")
         )
 
     def _prepare(self, done: int, last: int) -> str:
@@ -195,7 +231,8 @@ class IncrementalLoad:
                    seller_terms(masters["vendedores"], masters["lojas"], masters["cidades"]))
         self._store(self._changes(pending, loaded, *lookups), "changes", run)
         changes = self.spark.read.parquet(f"{self.root}/changes").filter(F.col("run") == run)
-        self._store(self._fact_as_of(changes, loaded, *lookups), "fact", run)
+        with dealt_by_order(self.spark, changes.count()):
+            self._store(self._fact_as_of(changes, loaded, *lookups), "fact_spans", run)
         return run
 
     def run(self, max_batches: int | None = None) -> int:
@@ -216,7 +253,13 @@ class IncrementalLoad:
         """The fact on natural keys as of the last committed batch (empty before the first)."""
         if self.committed_batch() == 0:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        latest = self._stored("changes").groupBy(F.col("id_pedido").alias("numero_pedido")).agg(
-            F.max(F.struct("batch_id", "run")).alias("latest")).select("numero_pedido", "latest.*")
-        rows = self.spark.read.parquet(f"{self.root}/fact")
-        return rows.join(latest, ["numero_pedido", "batch_id", "run"], "left_semi").select(*facts.NATURAL_FACT_COLUMNS)
+        # What a run committed ends with its last batch; within it, each row tells which batch replaced it.
+        ends = self.progress().groupBy("run").agg(F.max("batch_id").alias("last"))
+        rows = self.spark.read.parquet(f"{self.root}/fact_spans").join(F.broadcast(ends), "run").filter(
+            (F.col("batch_id") <= F.col("last")) & (F.col("until_batch") > F.col("last")))
+        runs = [r["run"] for r in ends.orderBy("last").select("run").collect()]
+        if len(runs) > 1:
+            replaced = self._stored("changes").filter(F.col("run") != runs[0]).groupBy(
+                F.col("id_pedido").alias("numero_pedido")).agg(F.max("batch_id").alias("latest"))
+            rows = rows.join(replaced, "numero_pedido", "left").filter(F.coalesce("latest", F.lit(0)) <= F.col("last"))
+        return rows.select(*facts.NATURAL_FACT_COLUMNS)

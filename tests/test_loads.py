@@ -202,3 +202,12 @@ def test_incremental_load_keeps_the_batches_committed_before_a_stop(spark, scrat
     assert again.committed_batch() == 2 and again.fact().count() == 8
     assert again.run() == 1 and again.fact().count() == 10
     assert same_rows(again.fact(), Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS).fact_natural)
+
+
+def test_incremental_fact_of_one_run_is_read_without_joining_its_rows_again(spark, scratch_dir):
+    feeds = worked_example(spark)
+    load = IncrementalLoad(spark, feeds, f"{scratch_dir}/one-run")
+    load.run()
+    plan = load.fact()._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan and "/changes" not in plan and plan.count("Join") == 1
+    assert same_rows(load.fact(), Warehouse(spark, feeds, as_of=AS_OF, load_ts=LOAD_TS).fact_natural)
