@@ -8,6 +8,7 @@ import pytest
 
 from estrela.operators import upsert as up
 from estrela.operators.quality import PublishBlocked, assert_unique
+from estrela.plans import presentation
 from estrela.plans.presentation import PresentationLayer, load_presentation
 from estrela.sources.tables import SnapshotTable
 from tests.feeds import feed, worked_example
@@ -104,3 +105,23 @@ def test_orphan_report_names_all_twelve_references(spark):
         PresentationLayer(spark, worked_example(spark), dt.date(2024, 12, 31))).collect()}
     assert len({c for c, _ in found}) == 12
     assert found["id_produto", "99"] == 1 and found["id_fx_etaria", None] == 0
+
+
+def test_accepted_and_rejected_sales_come_from_one_computation(spark, scratch_dir, monkeypatch):
+    plans, write = {}, presentation.overwrite_table
+
+    def noted(df, path, *args):
+        plans[path.removeprefix(f"{scratch_dir}/once/")] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *args)
+
+    monkeypatch.setattr(presentation, "overwrite_table", noted)
+    load_presentation(spark, worked_example(spark), f"{scratch_dir}/once", dt.date(2025, 4, 1))
+    assert "Join" not in plans["FATO_VENDA"] and "Join" not in plans["_rejected/FATO_VENDA"]
+
+
+def test_a_load_with_repeated_source_keys_is_not_published(spark, scratch_dir, monkeypatch):
+    twice = feed(spark, "gerentes", [("G1", "Ana", 1)])
+    monkeypatch.setattr(PresentationLayer, "sources", lambda self: {"DIM_GERENTE": (twice.union(twice).select("id_gerente", "nome_gerente"), ["id_gerente"])})
+    with pytest.raises(PublishBlocked):
+        load_presentation(spark, worked_example(spark), f"{scratch_dir}/twice", dt.date(2025, 4, 1))
+    assert SnapshotTable(spark, f"{scratch_dir}/twice/DIM_GERENTE").read() is None
