@@ -57,6 +57,12 @@ def test_fact_keys_are_dense_and_ordered(spark):
     assert [r["numero_pedido"] for r in fact] == sorted(r["numero_pedido"] for r in fact)
 
 
+def test_numbered_rows_are_read_back_by_column(spark):
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "k int, v string")
+    plan = with_dense_key(df, ["k"], "sk").select("sk")._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "v:string" not in plan
+
+
 def test_dense_keys_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), (F.col("id") % 3).alias("v"))
     a = with_dense_key(df.repartition(1), ["k", "v"], "sk").orderBy("sk").collect()
