@@ -20,7 +20,8 @@ A passage that many documents share brings them together under common keys
 without making them similar enough. The members of such a crowded key are
 therefore told apart by their rarest shingles: two sets of similarity 0.75
 always share one among the rarest quarter of each, since they have no room to
-differ in all of those.
+differ in all of those. Most pairs that meet there fall just short of a link, so
+they are confirmed on the spot, and only links leave the comparison.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ FINE_SYMBOLS = 512
 # A pair of similarity 0.75 differs in more of them with a probability below one in a million.
 MOST_FINE = 178
 
+# Sets of up to so many shingles travel whole with the members of crowded keys, which confirms pairs where they meet.
+WHOLE_SET = 512
+
+# So many of the most frequent shingles are told from rare ones; the others count as equally rare.
+COMMON = 1 << 18
+
 # Shingles of a row that are looked at to leave out pairs that met before; those left are made distinct.
 EARLIER = 16
 
@@ -125,13 +133,14 @@ def _common_keys(equal: np.ndarray) -> np.ndarray:
     return (others == CHUNK - 1).reshape(len(equal), SYMBOLS)
 
 
-def _close_pairs(rows: dict[str, np.ndarray], symbols: np.ndarray, fine: list[bytes | None], before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one cell, parts apart, whose signatures are close.
+def _close_pairs(rows: dict[str, np.ndarray], symbols: np.ndarray, fine: list[bytes | None], whole: list[bytes | None],
+                 before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of one cell, parts apart, whose signatures are close, and whether they are sure to be links.
 
     Under a signature's key, a pair is given for its first common key only.
     Under a shingle, both sets must have it early enough among their rarest,
     the fine symbols are compared too, and a pair that met under one of the
-    shingles before is left out.
+    shingles before is left out. Where both whole sets are there, they decide.
     """
     key, cell, block, rep, part, size, indexed, place = (
         rows[c] for c in ("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "place"))
@@ -156,8 +165,12 @@ def _close_pairs(rows: dict[str, np.ndarray], symbols: np.ndarray, fine: list[by
             common = _common_keys(symbols[i, :SYMBOLS] == symbols[i + step, :SYMBOLS])
             i = i[np.where(indexed[i], common.argmax(axis=1) == (key[i] >> 48), common.any(axis=1))]
             i = i[~(before[i][:, :, None] == before[i + step][:, None, :]).any(axis=(1, 2))]
+            sure = np.array([whole[k] is not None and whole[k + step] is not None for k in i], dtype=bool)
+            linked = [not known or jaccard_at_least(np.frombuffer(whole[k], np.uint64), np.frombuffer(whole[k + step], np.uint64), SIMILAR_PERCENT)
+                      for k, known in zip(i, sure)]
+            i, sure = i[np.array(linked, dtype=bool)], sure[np.array(linked, dtype=bool)]
             if len(i):
-                yield rep[i], rep[i + step]
+                yield rep[i], rep[i + step], sure
         step += 1
 
 
@@ -166,13 +179,13 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        rows = {c: table[c].to_numpy() for c in table.column_names if c not in ("signature", "fine", "before")}
+        rows = {c: table[c].to_numpy() for c in table.column_names if c not in ("signature", "fine", "whole", "before")}
         # Small negative numbers fill the lists up; each stands once, so none is common.
         before = -1 - np.arange(table.num_rows * EARLIER).reshape(-1, EARLIER)
         for i, keys in enumerate(table["before"].to_pylist()):
             before[i, :len(keys or ())] = keys or ()
-        for a, b in _close_pairs(rows, _matrix(table["signature"]), table["fine"].to_pylist(), before):
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        for a, b, sure in _close_pairs(rows, _matrix(table["signature"]), table["fine"].to_pylist(), table["whole"].to_pylist(), before):
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(sure)], ["a", "b", "sure"])
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -185,31 +198,55 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs(rest)
 
 
-def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle of each text."""
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that several of a few hundred texts share, with the number of those texts."""
     for batch in small(batches):
-        sets = list(shingle_sets(batch["text"].to_pylist()))
-        taken = pa.array(np.repeat(np.arange(len(sets)), [len(found) for found in sets]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).astype(np.int64)), batch["rep"].take(taken), batch["part"].take(taken)],
-                                         ["key", "rep", "part"])
+        keys, n = np.unique(np.concatenate([*shingle_sets(batch["text"].to_pylist())]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[n > 1].astype(np.int64)), pa.array(n[n > 1])], ["key", "n"])
 
 
-def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The one-byte symbols of each text."""
+def _details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The one-byte symbols of each text, and its whole shingle set unless that is large."""
     for batch in small(batches):
-        found = [signature(shingles, slice(SYMBOLS + MORE_SYMBOLS, _ALL)).astype(np.uint8).tobytes() for shingles in shingle_sets(batch["text"].to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch["rep"], pa.array(found, pa.binary())], ["rep", "fine"])
+        sets = list(shingle_sets(batch["text"].to_pylist()))
+        fine = [signature(found, slice(SYMBOLS + MORE_SYMBOLS, _ALL)).astype(np.uint8).tobytes() for found in sets]
+        whole = [found.tobytes() if len(found) <= WHOLE_SET else None for found in sets]
+        yield pa.RecordBatch.from_arrays([batch["rep"], pa.array(fine, pa.binary()), pa.array(whole, pa.binary())], ["rep", "fine", "whole"])
+
+
+def _common_shingles(crowd: DataFrame) -> Broadcast:
+    """The most frequent shingles in ascending order, and how frequent each is."""
+    counts = crowd.select("text").mapInArrow(_repeated, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    # The length of this list is bounded, however many texts there are.
+    most = counts.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
+    keys = most["key"].to_numpy().astype(np.uint64)
+    order = np.argsort(keys)
+    return crowd.sparkSession.sparkContext.broadcast((keys[order], most["n"].to_numpy()[order]))
 
 
 def _rarest_shingles(crowd: DataFrame) -> DataFrame:
-    """The rarest quarter of each text's shingles as keys, with their place from 0."""
-    shingles = crowd.select("rep", "part", "text").mapInArrow(_shingled, "key bigint, rep bigint, part bigint")
-    counts = shingles.groupBy("key").agg(F.count("*").alias("n"))
-    ordered = shingles.join(counts, "key").groupBy("rep", "part").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shingles"))
-    size = F.size("shingles")
-    quarter = size - F.ceil(size * 3 / 4) + 1
-    return ordered.select("rep", "part", F.posexplode(F.slice("shingles.key", F.lit(1), quarter.cast("int"))).alias("place", "key")).select(
-        "key", "rep", "part", F.lit(False).alias("indexed"), "place")
+    """The rarest quarter of each text's shingles as keys, with their place from 0.
+
+    Any order of all shingles would find every pair, as long as it is the same
+    for all texts; with rare ones first, few texts meet under a key.
+    """
+    common = _common_shingles(crowd)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = common.value
+        for batch in small(batches):
+            taken = []
+            for found in shingle_sets(batch["text"].to_pylist()):
+                at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
+                often = np.where(keys[at] == found, n[at], 0) if len(keys) else np.zeros(len(found))
+                taken.append(found[np.argsort(often, kind="stable")][:len(found) // 4 + 1])
+            sizes = [len(found) for found in taken]
+            texts = pa.array(np.repeat(np.arange(len(taken)), sizes))
+            place = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(taken).astype(np.int64)), batch["rep"].take(texts), batch["part"].take(texts),
+                                              pa.array(place)], ["key", "rep", "part", "place"])
+
+    return crowd.select("rep", "part", "text").mapInArrow(rarest, "key bigint, rep bigint, part bigint, place int").withColumn("indexed", F.lit(False))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +297,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("part"))
 
     apart = saved(_across(shared, parts, classes, texts), "pairs")
-    links = links.union(_linked(apart, texts))
+    links = links.union(apart.where("sure").select("a", "b")).union(_linked(apart.where("not sure").select("a", "b"), texts))
     joined = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("component_id"))
     of_class = classes.select(*same_set, "rep").join(joined, "rep", "left").select(
         *same_set, F.coalesce("component_id", "rep").alias("component_id"))
@@ -289,7 +326,7 @@ def _mixed(placed: DataFrame) -> DataFrame:
 
 
 def _across(shared: DataFrame, parts: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Close pairs under a common key whose documents are not yet in one part.
+    """Close pairs (a, b) under a common key whose documents are not yet in one part, and whether they are sure to be links.
 
     Members of crowded keys meet under their rarest shingles. If many share
     even those, they are dealt into blocks and every pair of blocks is compared
@@ -299,15 +336,16 @@ def _across(shared: DataFrame, parts: DataFrame, classes: DataFrame, texts: Data
     placed = saved(_mixed(placed), "mixed-keys")
     few = placed.where(F.col("n") <= CROWDED).select("key", "rep", "part", F.lit(True).alias("indexed"), F.lit(0).alias("place"), "n")
     crowd = saved(placed.where(F.col("n") > CROWDED).select("rep", "part").distinct().join(texts, "rep"), "crowd")
-    rare = _mixed(saved(_rarest_shingles(crowd), "rarest-shingles")).join(crowd.select("rep", "text").mapInArrow(_fine, "rep bigint, fine binary"), "rep")
+    rare = _mixed(saved(_rarest_shingles(crowd), "rarest-shingles")).join(
+        crowd.select("rep", "text").mapInArrow(_details, "rep bigint, fine binary, whole binary"), "rep")
     earlier = Window.partitionBy("rep").orderBy("place").rowsBetween(-EARLIER, -1)
     rare = rare.withColumn("before", F.collect_list("key").over(earlier))
     met = few.unionByName(rare, True).join(classes.select("rep", "signature", "n_shingles"), "rep")
     dealt = met.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
     cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
         "cell", F.least("block", "other") * (1 << 20) + F.greatest("block", "other"))
-    return cells.select("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "place", "signature", "fine", "before").repartition("key", "cell").sortWithinPartitions(
-        "key", "cell").mapInArrow(_compared, "a bigint, b bigint").distinct()
+    return cells.select("key", "cell", "block", "rep", "part", "n_shingles", "indexed", "place", "signature", "fine", "whole", "before").repartition(
+        "key", "cell").sortWithinPartitions("key", "cell").mapInArrow(_compared, "a bigint, b bigint, sure boolean").distinct()
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -72,6 +72,26 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, crowded, block):
     assert len(set(group)) < len(texts)
 
 
+def test_near_duplicates_of_a_crowd_leave_only_links_to_confirm(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "CROWDED", 3)
+    kept, save = {}, near_duplicates_module.saved
+    monkeypatch.setattr(near_duplicates_module, "saved", lambda df, name: kept.setdefault(name, save(df, name)))
+    random.seed(5)
+    # Copies of a made-up passage with changes of their own: most pairs are just too different to be linked.
+    passage = [random.choice("abcdefgh") * 4 + str(i) for i in range(150)]
+    texts = []
+    for i in range(120):
+        words = list(passage)
+        for at in random.sample(range(150), 4):
+            words[at] = f"own{i}"
+        texts.append(" ".join(words))
+    near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = [_shingles(t) for t in texts]
+    crowd = {r.rep for r in kept["crowd"].collect()}
+    within = [r for r in kept["pairs"].collect() if {r.a, r.b} <= crowd and 100 * len(sets[r.a] & sets[r.b]) < 75 * len(sets[r.a] | sets[r.b])]
+    assert len(crowd) > 50 and len(within) < len(crowd)
+
+
 def test_apportionment_gives_the_highest_quotients():
     random.seed(1)
     for _ in range(50):
