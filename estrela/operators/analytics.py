@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrela.operators.dimensions import UNKNOWN_CARRIER
+from estrela.operators.keys import dealt_by
+
+# Baskets whose pairs one task forms and counts.
+BASKETS_PER_TASK = 50_000
 
 
 def carrier_name() -> F.Column:
@@ -87,6 +91,7 @@ def basket_pair_counts(items: DataFrame, orders: DataFrame, products: DataFrame,
     n_baskets = baskets.select("id_pedido").distinct().count()
     frequent = baskets.groupBy("id_produto").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
     kept = baskets.join(frequent.select("id_produto"), "id_produto", "left_semi")
+    kept = dealt_by(kept, "id_pedido", n_baskets, BASKETS_PER_TASK)
     a = kept.select("id_pedido", F.col("id_produto").alias("product_a"))
     b = kept.select("id_pedido", F.col("id_produto").alias("product_b"))
     pairs = a.join(b, "id_pedido").filter(F.col("product_a") < F.col("product_b"))
