@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estrela.functions.parsing import parse_date, parse_decimal, parse_int, parse_quantity, utc_load_date
 from estrela.operators.facts import line_amount_columns
+from estrela.operators.keys import ROWS_PER_TASK, dealt_by
 from estrela.sources.feeds import WAREHOUSE_FEEDS
 
 MONEY = "decimal(28,2)"
@@ -47,7 +48,7 @@ def _order_changes(feeds: dict[str, DataFrame]) -> DataFrame:
         F.col("id_pedido").isNotNull()).groupBy("id_pedido", "mes").agg(F.count("*").alias("entregas"))
 
     changes = heads.unionByName(awaited, True).unionByName(lines, True).unionByName(deliveries, True)
-    return changes.groupBy("id_pedido", "mes").agg(
+    return dealt_by(changes, "id_pedido", feeds["itens_pedidos"].count(), ROWS_PER_TASK).groupBy("id_pedido", "mes").agg(
         F.max("cabecalho").alias("cabecalho"), F.sum("liquido").alias("liquido"), F.sum("linhas").alias("linhas"), F.sum("entregas").alias("entregas"))
 
 
