@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from estrela.functions.parsing import parse_date, parse_int, trim_spaces
 from estrela.operators.dimensions import region_of
 from estrela.operators.facts import line_amount_columns
+from estrela.operators.keys import ROWS_PER_TASK, dealt_by
 from estrela.operators.typing import typed_items
 from estrela.plans.incremental import STILL_VALID, first_batches
 from estrela.sources.tables import TableSet
@@ -73,7 +74,8 @@ def order_changes(feeds: dict[str, DataFrame]) -> DataFrame:
         F.col("id_pedido").isNotNull()).groupBy("id_pedido", "batch_id").agg(F.count("*").alias("entregas"))
 
     parts = [awaiting, counted, lines, deliveries]
-    return reduce(lambda a, b: a.unionByName(b, True), parts).groupBy("id_pedido", "batch_id").agg(
+    changes = reduce(lambda a, b: a.unionByName(b, True), parts)
+    return dealt_by(changes, "id_pedido", feeds["itens_pedidos"].count(), ROWS_PER_TASK).groupBy("id_pedido", "batch_id").agg(
         F.max("lugar").alias("lugar"), *[F.sum(c).alias(c) for c in ("bruto", "liquido", "linhas", "entregas")])
 
 

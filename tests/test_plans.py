@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from estrela.operators import analytics, restatements
+from estrela.plans import report_refresh
 from estrela.plans.presentation import PresentationLayer
 from estrela.plans.warehouse import Warehouse
 from estrela.sources.feeds import read_feeds
+from tests.test_sales_accounts import invented_feeds
 
 
 def plan_text(df) -> str:
@@ -49,3 +54,18 @@ def test_presentation_lines_are_shuffled_by_order_only(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     for column in ("id_vendedor", "_seller_store", "transportadora"):
         assert f"hashpartitioning({column}#" not in text.replace("hashpartitioning(transportadora#", "", 1)
+
+
+@pytest.mark.parametrize("module, changes", [(restatements, restatements._order_changes), (report_refresh, report_refresh.order_changes)])
+def test_order_changes_take_more_tasks_for_more_lines(spark, monkeypatch, module, changes):
+    feeds = invented_feeds(spark)
+    monkeypatch.setattr(module, "ROWS_PER_TASK", 10)
+    tasks = -(-feeds["itens_pedidos"].count() // 10)
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan_text(changes(feeds))
+
+
+def test_product_pairs_take_more_tasks_for_more_baskets(spark, monkeypatch):
+    wh = Warehouse(spark, invented_feeds(spark), dense_keys=False)
+    monkeypatch.setattr(analytics, "BASKETS_PER_TASK", 1)
+    baskets = wh.items.join(wh.orders, "id_pedido", "left_semi").join(wh.dim_product, "id_produto", "left_semi").select("id_pedido").distinct().count()
+    assert baskets > 8 and f", {baskets}), REPARTITION_BY_NUM" in plan_text(analytics.basket_pair_counts(wh.items, wh.orders, wh.dim_product))
